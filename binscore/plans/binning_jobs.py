@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +47,10 @@ def categorical_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def application_fit(spark: SparkSession, data_dir: str) -> W.WoeFit:
     """WoE fit of the 37 application candidates on all application_train rows."""
-    return W.fit_woe(application_table(spark, data_dir, "train"), APP_NUMERIC, APP_CATEGORICAL)
+    app = application_table(spark, data_dir, "train").persist(StorageLevel.MEMORY_AND_DISK)
+    fit = W.fit_woe(app, APP_NUMERIC, APP_CATEGORICAL)
+    app.unpersist()
+    return fit
 
 
 def woe_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,11 +76,17 @@ def woe_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.woe_long(test, fit, fit.candidates)
 
 
+def _training_rows(table: DataFrame) -> DataFrame:
+    """Training rows of ``table``, persisted: fitting reads them several times."""
+    return with_split(table).where(~F.col(SPLIT_COL)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def full_training_fit(spark: SparkSession, data_dir: str) -> W.WoeFit:
     """WoE fit of all 65 candidates on the training split of the applicant table."""
-    table = with_split(applicant_table(spark, data_dir, "train"))
-    train = table.where(~F.col(SPLIT_COL))
-    return W.fit_woe(train, S.FULL_NUMERIC_CANDIDATES, S.FULL_CATEGORICAL_CANDIDATES)
+    train = _training_rows(applicant_table(spark, data_dir, "train"))
+    fit = W.fit_woe(train, S.FULL_NUMERIC_CANDIDATES, S.FULL_CATEGORICAL_CANDIDATES)
+    train.unpersist()
+    return fit
 
 
 def woe_fit_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +112,9 @@ def iv_ranking(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
 
 def application_iv_report(spark: SparkSession, data_dir: str, threshold: float = 0.02) -> DataFrame:
     """The 37 application candidates by training IV, strength and kept flag."""
-    table = with_split(application_table(spark, data_dir, "train"))
-    fit = W.fit_woe(table.where(~F.col(SPLIT_COL)), APP_NUMERIC, APP_CATEGORICAL)
+    train = _training_rows(application_table(spark, data_dir, "train"))
+    fit = W.fit_woe(train, APP_NUMERIC, APP_CATEGORICAL)
+    train.unpersist()
     ranked = W.ranked_iv(fit, spark)
     return ranked.orderBy("rank").select(
         "feature",

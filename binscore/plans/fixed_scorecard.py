@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from binscore import schema as S
@@ -50,7 +51,11 @@ def fit_fixed_model(train: DataFrame) -> FixedModel:
 
 
 def fixed_model(spark: SparkSession, data_dir: str) -> FixedModel:
-    return fit_fixed_model(application_table(spark, data_dir, "train"))
+    train = application_table(spark, data_dir, "train").select(S.LABEL, *FEATURES)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    fm = fit_fixed_model(train)
+    train.unpersist()
+    return fm
 
 
 def woe_inputs(fm: FixedModel) -> list:
