@@ -75,8 +75,8 @@ WITH af AS (
   FROM names n LEFT JOIN distinct_edges d ON d.feature = n.feature
 ), labelled AS (
   SELECT l.feature, l.TARGET,
-         CASE WHEN l.v IS NULL THEN 'Missing' ELSE CAST(len(list_filter(c.cuts, x -> x < l.v)) AS VARCHAR) END AS bin,
-         CASE WHEN l.v IS NULL THEN NULL ELSE len(list_filter(c.cuts, x -> x < l.v)) END AS idx, c.cuts
+         CASE WHEN l.v IS NULL THEN 'Missing' ELSE CAST(len(list_filter(c.cuts, lambda x: x < l.v)) AS VARCHAR) END AS bin,
+         CASE WHEN l.v IS NULL THEN NULL ELSE len(list_filter(c.cuts, lambda x: x < l.v)) END AS idx, c.cuts
   FROM long l JOIN cuts c ON c.feature = l.feature
   UNION ALL
   SELECT feature, TARGET, label AS bin, NULL AS idx, NULL AS cuts FROM (

@@ -11,8 +11,8 @@ edges AS (
 de AS (SELECT list_sort(list_distinct(list(edge))) AS d FROM edges),
 cuts AS (SELECT CASE WHEN len(d) > 2 THEN d[2:len(d) - 1] ELSE CAST([] AS DOUBLE[]) END AS c FROM de),
 bins AS (SELECT unnest(range(0, len(c) + 1)) AS b FROM cuts),
-eb AS (SELECT len(list_filter(c, x -> x <= v)) AS b, count(*) AS cnt FROM e, cuts GROUP BY 1),
-ab AS (SELECT len(list_filter(c, x -> x <= v)) AS b, count(*) AS cnt FROM a, cuts GROUP BY 1),
+eb AS (SELECT len(list_filter(c, lambda x: x <= v)) AS b, count(*) AS cnt FROM e, cuts GROUP BY 1),
+ab AS (SELECT len(list_filter(c, lambda x: x <= v)) AS b, count(*) AS cnt FROM a, cuts GROUP BY 1),
 shares AS (
   SELECT coalesce(eb.cnt, 0) / (SELECT count(*) FROM e) AS es, coalesce(ab.cnt, 0) / (SELECT count(*) FROM a) AS as_
   FROM bins LEFT JOIN eb ON eb.b = bins.b LEFT JOIN ab ON ab.b = bins.b
