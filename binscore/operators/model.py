@@ -68,8 +68,8 @@ def fit_logistic(
     weight: str | None = None,
     l2: float = 1e-3,
     n_rows: int | None = None,
-    max_iter: int = 500,
-    tol: float = 1e-12,
+    max_iter: int = 300,
+    tol: float = 1e-10,
 ) -> LinearModel:
     """Fit the weighted L2 logistic regression on the rows of ``df``.
 

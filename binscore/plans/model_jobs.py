@@ -45,7 +45,9 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     train = _training_applications(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     modes = _collect_map(P.mode_table(train, S.CATEGORICAL), "feature", "mode")
     filled = train.select(*P.fill_columns(modes, S.CATEGORICAL))
-    return P.one_hot_levels(filled, S.CATEGORICAL).orderBy("feature", "slot")
+    rows = P.one_hot_levels(filled, S.CATEGORICAL).orderBy("feature", "slot").collect()
+    train.unpersist()
+    return spark.createDataFrame(rows, "feature string, level string, slot int")
 
 
 def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +111,9 @@ def baseline_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and validation AUC of the baseline model."""
     model, design = baseline_fit(spark, data_dir)
-    pred = design.select(WM.SPLIT_COL, S.LABEL, model.probability().alias("p"))
+    pred = WM.materialized(design.select(WM.SPLIT_COL, S.LABEL, model.probability().alias("p")))
     m = binary_metrics(pred, "p", S.LABEL, group_cols=[WM.SPLIT_COL]).collect()
+    pred.unpersist()
     by = {r[WM.SPLIT_COL]: r["auc"] for r in m}
     return spark.createDataFrame([(by.get(False), by.get(True))], "train_auc double, val_auc double")
 

@@ -114,10 +114,19 @@ def predictions(run: WoeModelRun) -> DataFrame:
     return std.select(*cols)
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """Persist ``df`` and compute it once, so that later plans read stored
+    columns instead of re-deriving wide model expressions inside aggregates."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
+    return df
+
+
 def validation_summary(run: WoeModelRun) -> dict:
     """Validation AUC, Gini, KS of model A; training-to-validation PSI of its
     probabilities; Pearson agreement of A and B on validation; coefficient gaps."""
-    pred = predictions(run)
+    pred = materialized(predictions(run))
+    run.persisted.append(pred)
     val = pred.where(F.col(SPLIT_COL))
     m = binary_metrics(val, "p_a", S.LABEL).collect()[0]
     psi = psi_table(pred.where(~F.col(SPLIT_COL)), val, ["p_a"]).collect()[0]["psi"]
