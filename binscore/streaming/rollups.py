@@ -29,11 +29,18 @@ def file_stream(
 ) -> DataFrame:
     """Stream the Parquet files at ``path`` (a file or a folder of files),
     reading ``columns`` by name with the types the files declare."""
-    schema = spark.read.parquet(path).select(*columns).schema
+    batch = spark.read.parquet(path)
+    schema = batch.select(*columns).schema
     reader: DataStreamReader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    files = batch.inputFiles()
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+        # A table stored as one file: stream its folder, keeping only that file.
+        folder = path.rstrip("/").rsplit("/", 1)[0] or "/"
+        return reader.option("pathGlobFilter", name).parquet(folder).select(*columns)
+    return reader.parquet(path).select(*columns)
 
 
 def run_keyed_rollup(
