@@ -7,6 +7,7 @@ form one step. Everything runs on the per-distinct-score running totals of
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -159,51 +160,35 @@ def psi_table(
             F.col("bin").isNotNull()
         )
 
+    # One aggregation; the result has at most features x bins x 2 rows.
     counts = (
         binned(expected, 0)
         .unionByName(binned(actual, 1))
         .groupBy("feature", "side", "bin")
         .agg(F.count(F.lit(1)).alias("cnt"))
+        .collect()
     )
-    grid = spark.createDataFrame(
-        [(c, b) for c in cols if cuts[c] is not None for b in range(len(cuts[c]) + 1)],
-        "feature string, bin int",
-    )
-    pivot = counts.groupBy("feature", "bin").agg(
-        F.sum(F.when(F.col("side") == 0, F.col("cnt")).otherwise(0)).alias("e_cnt"),
-        F.sum(F.when(F.col("side") == 1, F.col("cnt")).otherwise(0)).alias("a_cnt"),
-    )
-    full = grid.join(pivot, ["feature", "bin"], "left").fillna(0, ["e_cnt", "a_cnt"])
-    totals = full.groupBy("feature").agg(
-        F.sum("e_cnt").alias("e_tot"), F.sum("a_cnt").alias("a_tot"), F.count(F.lit(1)).alias("nb")
-    )
-    shares = full.join(totals, "feature").select(
-        "feature",
-        "nb",
-        F.try_divide(F.col("e_cnt").cast("double"), F.col("e_tot").cast("double")).alias("e"),
-        F.try_divide(F.col("a_cnt").cast("double"), F.col("a_tot").cast("double")).alias("a"),
-        "e_tot",
-        "a_tot",
-    )
-    e = F.when(F.col("e") == 0, F.lit(PSI_FLOOR)).otherwise(F.col("e"))
-    a = F.when(F.col("a") == 0, F.lit(PSI_FLOOR)).otherwise(F.col("a"))
-    per_feature = shares.groupBy("feature").agg(
-        F.sum((a - e) * F.ln(a / e)).alias("psi_raw"),
-        F.first("nb").alias("nb"),
-        F.first("a_tot").alias("a_tot"),
-    )
-    names = spark.createDataFrame([(c, i) for i, c in enumerate(cols)], "feature string, position int")
-    return (
-        names.join(per_feature, "feature", "left")
-        .select(
-            "feature",
-            "position",
-            F.when(F.col("a_tot") > 0, F.col("psi_raw")).alias("psi"),
-            F.col("nb").cast("int").alias("n_bins"),
-        )
-        .orderBy("position")
-        .drop("position")
-    )
+    tally: dict[tuple[str, int, int], int] = {(r["feature"], r["side"], r["bin"]): r["cnt"] for r in counts}
+    rows = []
+    for c in cols:
+        if cuts[c] is None:
+            rows.append((c, None, None))
+            continue
+        bins = range(len(cuts[c]) + 1)
+        e_tot = sum(tally.get((c, 0, b), 0) for b in bins)
+        a_tot = sum(tally.get((c, 1, b), 0) for b in bins)
+        if a_tot == 0 or e_tot == 0:
+            rows.append((c, None, len(bins)))
+            continue
+        total = 0.0
+        for b in bins:
+            e = tally.get((c, 0, b), 0) / e_tot
+            a = tally.get((c, 1, b), 0) / a_tot
+            e = PSI_FLOOR if e == 0 else e
+            a = PSI_FLOOR if a == 0 else a
+            total += (a - e) * math.log(a / e)
+        rows.append((c, total, len(bins)))
+    return spark.createDataFrame(rows, "feature string, psi double, n_bins int")
 
 
 def psi_report(expected: DataFrame, actual: DataFrame, cols: Sequence[str], n_bins: int = 10) -> DataFrame:
