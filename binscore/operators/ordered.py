@@ -215,32 +215,33 @@ def order_statistics(
                     if start <= r < end:
                         located.setdefault((c, b), []).append((q, side, r - start, frac))
                         break
-    cond = F.lit(False)
-    for c, b in located:
-        cond = cond | ((F.col("feature") == F.lit(c)) & (F.col("bucket") == F.lit(b)))
+    spark = df.sparkSession
+    # At most columns x 2 x len(positions) rows: a proven bound, so broadcast.
+    targets = spark.createDataFrame(
+        sorted({(c, b, r) for (c, b), rows in located.items() for _, _, r, _ in rows}),
+        "feature string, bucket int, rank long",
+    )
     inside = Window.partitionBy("feature", "bucket").orderBy("value").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    ranks = F.array(*[F.lit(r) for r in sorted({r for rows in located.values() for _, _, r, _ in rows})])
     spans = (
-        distinct.where(cond)
+        distinct.join(F.broadcast(targets.select("feature", "bucket").distinct()), ["feature", "bucket"], "left_semi")
         .select("feature", "bucket", "value", "n", F.sum("n").over(inside).alias("end"))
         .select("feature", "bucket", "value", (F.col("end") - F.col("n")).alias("start"), "end")
-        .where(F.exists(ranks, lambda r: (r >= F.col("start")) & (r < F.col("end"))))
+    )
+    hits = (
+        spans.join(F.broadcast(targets), ["feature", "bucket"])
+        .where((F.col("rank") >= F.col("start")) & (F.col("rank") < F.col("end")))
+        .select("feature", "bucket", "rank", "value")
         .collect()
     )
-    by_bucket: dict[tuple[str, int], list[tuple[int, int, float]]] = {}
-    for s in spans:
-        by_bucket.setdefault((s["feature"], s["bucket"]), []).append((s["start"], s["end"], s["value"]))
+    value_at = {(h["feature"], h["bucket"], h["rank"]): h["value"] for h in hits}
     picked: dict[tuple[str, int, int], float] = {}
     fracs: dict[tuple[str, int], float] = {}
     for (c, b), rows in located.items():
         for q, side, r, frac in rows:
             fracs[(c, q)] = frac
-            for start, end, value in by_bucket.get((c, b), []):
-                if start <= r < end:
-                    picked[(c, q, side)] = value
-                    break
+            picked[(c, q, side)] = value_at[(c, b, r)]
     out: dict[str, list[float]] = {c: [] for c in cols}
     for c in wanted:
         for q in range(len(positions)):
