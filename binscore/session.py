@@ -24,8 +24,8 @@ def shared_dir(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
             )
         # A single-machine session: its own scratch folder is shared by all tasks.
-        path = tempfile.mkdtemp(prefix="binscore-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="binscore-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
