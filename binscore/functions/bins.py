@@ -7,6 +7,8 @@ lookup. Scoring and encoding therefore need no join and no shuffle.
 
 from __future__ import annotations
 
+import json
+import zlib
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -15,8 +17,8 @@ from pyspark.sql import functions as F
 from binscore import schema as S
 from binscore.functions import sqltext as Q
 
-# Above this many entries a literal map becomes an unwieldy expression.
-MAX_LITERAL_MAP = 20000
+# A map is searched from its start, so larger ones are split by a hash of the key.
+ENTRIES_PER_MAP = 64
 
 MISSING = Q.string(S.MISSING_LABEL)
 
@@ -63,9 +65,15 @@ def lookup_sql(key_sql: str, mapping: Mapping[str, float], default: float = 0.0)
     """``mapping[key]``, or ``default`` when the key is absent (an unseen bin)."""
     if not mapping:
         return Q.double(default)
-    if len(mapping) > MAX_LITERAL_MAP:
-        raise ValueError(f"{len(mapping)} entries is too many for a literal lookup")
-    return f"COALESCE(try_element_at({Q.literal_map(dict(mapping))}, {key_sql}), {Q.double(default)})"
+    if len(mapping) <= 4 * ENTRIES_PER_MAP:
+        return f"COALESCE(try_element_at({Q.literal_map(dict(mapping))}, {key_sql}), {Q.double(default)})"
+    parts: list[dict[str, float]] = [{} for _ in range(len(mapping) // ENTRIES_PER_MAP)]
+    for key, value in mapping.items():
+        parts[zlib.crc32(key.encode()) % len(parts)][key] = float(value)
+    # One text literal, which Spark parses once while it plans.
+    maps = f"from_json({Q.string(json.dumps(parts))}, 'array<map<string,double>>')"
+    part = f"element_at({maps}, CAST(crc32(CAST({key_sql} AS BINARY)) % {len(parts)} AS INT) + 1)"
+    return f"COALESCE(try_element_at({part}, {key_sql}), {Q.double(default)})"
 
 
 def literal_lookup(name: str, cuts: Sequence[float] | None, mapping: Mapping[str, float]) -> Column:

@@ -61,6 +61,10 @@ class LinearModel:
         )
 
 
+class NotConvergedError(RuntimeError):
+    """The optimiser stopped at its limit of iterations."""
+
+
 def fit_logistic(
     df: DataFrame,
     features: Sequence[str],
@@ -68,12 +72,13 @@ def fit_logistic(
     weight: str | None = None,
     l2: float = 1e-3,
     n_rows: int | None = None,
-    max_iter: int = 300,
+    max_iter: int = 1000,
     tol: float = 1e-10,
 ) -> LinearModel:
     """Fit the weighted L2 logistic regression on the rows of ``df``.
 
-    ``df`` should be persisted by the caller: every iteration reads it.
+    ``df`` should be persisted by the caller: every iteration reads it. Raises
+    :class:`NotConvergedError` when ``max_iter`` iterations were not enough.
     """
     if n_rows is None:
         n_rows = df.count()
@@ -93,6 +98,8 @@ def fit_logistic(
         lr.setWeightCol(weight)
     model = lr.fit(assembled.select("__features", F.col(label).cast("double").alias(label), *([weight] if weight else [])))
     history = list(model.summary.objectiveHistory) if model.hasSummary else []
+    if len(history) > max_iter:
+        raise NotConvergedError(f"the fit had not converged after {max_iter} iterations; the last loss is {history[-1]}")
     return LinearModel(list(features), [float(x) for x in model.coefficients], float(model.intercept), history)
 
 

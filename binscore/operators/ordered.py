@@ -67,10 +67,16 @@ def value_splits(
     out = []
     for q in quantiles:
         inner = sorted({float(v) for v in q if v is not None and math.isfinite(v)})
-        out.append([-INF, *inner, INF])
+        # Bucketizer needs three splits at least, also for a column without values.
+        out.append([-INF, *(inner or [0.0]), INF])
     return out
 
 
+def _plain(name: str) -> Column:
+    """The value as a double; -0.0 becomes 0.0, so that the tie stays in one bucket."""
+    return F.col(name).cast("double") + F.lit(0.0)
+
+
 def distinct_values(
     df: DataFrame,
     cols: Sequence[str],
@@ -94,14 +100,14 @@ def distinct_values(
         bucketed = df.select("*", *[F.lit(0).alias(b) for b in bcols])
     else:
         dcols = [f"__value_{i}" for i in range(len(cols))]
-        prepared = df.select("*", *[F.col(c).cast("double").alias(d) for c, d in zip(cols, dcols)])
+        prepared = df.select("*", *[_plain(c).alias(d) for c, d in zip(cols, dcols)])
         bucketed = Bucketizer(
             splitsArray=splits, inputCols=dcols, outputCols=bcols, handleInvalid="keep"
         ).transform(prepared)
     entries = [
         F.struct(
             F.lit(name).alias("feature"),
-            F.col(c).cast("double").alias("value"),
+            _plain(c).alias("value"),
             F.col(b).cast("int").alias("bucket"),
         )
         for name, c, b in zip(names, cols, bcols)

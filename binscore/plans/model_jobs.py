@@ -151,7 +151,8 @@ def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the balanced L2 (0.001) logistic model on standardised WoE."""
     run = WM.fit_models(full_encoding(spark, data_dir), 1e-3, None)
     out = run.model_a.frame(spark)
-    log.info("loss history: %s", run.model_a.loss_history)
+    history = write_table(run.model_a.history_frame(spark), f"{job_dir(spark, 'logistic-fit')}/loss_history")
+    log.info("loss per iteration stored at %s", history)
     run.release()
     return out
 
