@@ -224,6 +224,11 @@ class ByteLevelBpe:
             parts = [coder.encode_block(data, offsets) for _, data, offsets in text_blocks(texts)]
             return pa.StructArray.from_arrays([_lists([p[:2] for p in parts]), _lists([p[2:] for p in parts])], names=["ids", "starts"])
 
+        @arrow_udf(ArrayType(IntegerType()))
+        def encode_ids(texts: pa.Array) -> pa.Array:
+            coder = vocabulary.coder()
+            return _lists([coder.encode_block(data, offsets)[:2] for _, data, offsets in text_blocks(texts)])
+
         @arrow_udf(BinaryType())
         def decode(ids: pa.Array) -> pa.Array:
             flat = ids.flatten()
@@ -234,7 +239,9 @@ class ByteLevelBpe:
             out = pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends), data])
             return pc.if_else(known, out, None) if ids.null_count else out
 
-        self._encode, self._decode = encode, decode
+        # Else Spark puts encoding into decoding and runs it twice.
+        encode_ids = encode_ids.asNondeterministic()
+        self._encode, self._encode_ids, self._decode = encode, encode_ids, decode
 
     def encode(self, text: Column) -> Column:
         """A struct of ``ids`` and ``starts``, the characters at which pieces begin.
@@ -243,6 +250,10 @@ class ByteLevelBpe:
         """
         return self._encode(text)
 
+    def encode_ids(self, text: Column) -> Column:
+        """The ids alone, for which a task needs less memory."""
+        return self._encode_ids(text)
+
     def decode(self, ids: Column) -> Column:
         """The bytes that the ids stand for; null for null. An unknown id is an error."""
         return self._decode(ids)

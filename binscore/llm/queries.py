@@ -39,7 +39,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document with the multilingual byte-level BPE, decode it and digest both."""
     coder = bpe.ByteLevelBpe(spark, _tokenizer("byte_bpe_multi_50k.tiktoken"))
-    encoded = _read(spark, data_dir, "documents").select("doc_id", coder.encode(F.col("text"))["ids"].alias("ids"))
+    encoded = _read(spark, data_dir, "documents").select("doc_id", coder.encode_ids(F.col("text")).alias("ids"))
     decoded = encoded.withColumn("decoded", coder.decode(F.col("ids")))
     return decoded.select(
         "doc_id",
