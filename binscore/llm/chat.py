@@ -32,34 +32,43 @@ def _unescaped_role(role: Column) -> Column:
     return F.replace(F.replace(unescaped(role), F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%"))
 
 
+#: Pointers followed in a row before a round is stored; each round reaches HOPS + 1 times as far.
+HOPS = 3
+
+
 def reply_paths(replies: DataFrame) -> DataFrame:
     """``(tree, leaf, node, up)`` for each reply on each path from a leaf to its root.
 
     ``replies`` has tree, node and parent (null for a root); ``up`` counts the steps
-    from the leaf. Each round joins the pointers to themselves, which doubles their
-    reach, so a path of n replies takes log2(n) rounds. Rounds are stored in the
-    session's shared folder. A reply whose parent is missing counts as a root.
+    from the leaf. Each round joins paths and pointers to the pointers several times,
+    so a path of n replies takes log4(n) rounds. Rounds are stored in the session's
+    shared folder. A reply whose parent is missing counts as a root.
     """
     spark = replies.sparkSession
     folder = job_dir(spark, "reply-paths")
 
     def stored(table: DataFrame, name: str) -> DataFrame:
         table.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
 
+    # Rows lead from one reply up to another: whole paths begin at leaves, pointers anywhere.
     known = replies.select("tree", F.col("node").alias("parent"))
-    links = stored(replies.select("tree", "node", "parent").join(known, ["tree", "parent"]).select("tree", "node", F.col("parent").alias("above")), "links-0")
-    answered = links.select("tree", F.col("above").alias("node"))
+    pointers = replies.join(known, ["tree", "parent"]).select("tree", F.col("node").alias("start"), F.col("parent").alias("tip"), F.lit(1).alias("up"), F.lit(False).alias("path"))
+    answered = replies.select("tree", F.col("parent").alias("node"))
     leaves = replies.select("tree", "node").join(answered, ["tree", "node"], "left_anti")
-    paths = stored(leaves.select("tree", F.col("node").alias("leaf"), "node", F.lit(0).alias("up")), "paths-0")
-    reach = 1
-    while not links.isEmpty():
-        further = paths.join(links, ["tree", "node"]).select("tree", "leaf", F.col("above").alias("node"), (F.col("up") + reach).alias("up"))
-        paths = stored(paths.unionByName(further), f"paths-{reach}")
-        onward = links.select("tree", F.col("node").alias("above"), F.col("above").alias("top"))
-        links = stored(links.join(onward, ["tree", "above"]).select("tree", "node", F.col("top").alias("above")), f"links-{reach}")
-        reach *= 2
-    return paths
+    steps = stored(leaves.select("tree", F.col("node").alias("start"), F.col("node").alias("tip"), F.lit(0).alias("up"), F.lit(True).alias("path")).unionByName(pointers), "reach-1")
+    paths, reach = steps.filter("path"), 1
+    while not (pointers := steps.filter("NOT path")).isEmpty():
+        ahead = paths.unionByName(pointers).withColumnRenamed("tip", "tip0")
+        for hop in range(1, HOPS + 1):
+            onward = pointers.select("tree", F.col("start").alias(f"tip{hop - 1}"), F.col("tip").alias(f"tip{hop}"))
+            ahead = ahead.join(onward, ["tree", f"tip{hop - 1}"], "left" if hop > 1 else "inner")
+        tips = ahead.select("tree", "start", "up", "path", F.posexplode(F.array(*[f"tip{hop}" for hop in range(1, HOPS + 1)])).alias("hop", "tip"))
+        reached = tips.filter(F.col("tip").isNotNull() & (F.col("path") | (F.col("hop") == HOPS - 1)))
+        steps = stored(reached.select("tree", "start", "tip", (F.col("up") + (F.col("hop") + 1) * reach).alias("up"), "path"), f"reach-{reach * (HOPS + 1)}")
+        paths = paths.unionByName(steps.filter("path"))
+        reach *= HOPS + 1
+    return paths.select("tree", F.col("start").alias("leaf"), F.col("tip").alias("node"), "up")
 
 
 def format_conversations(replies: DataFrame, branches: int = 1) -> DataFrame:
@@ -71,8 +80,13 @@ def format_conversations(replies: DataFrame, branches: int = 1) -> DataFrame:
     code points, of each assistant text in ``formatted``. Null roles and texts are
     empty, null scores 0. Other columns are ignored. (tree, node) must be unique. The
     replies of one branch become one value, so a branch has to fit into a task.
+    Replies are stored once in the session's shared folder, since several steps read them.
     """
+    spark = replies.sparkSession
+    folder = job_dir(spark, "replies")
     replies = replies.select("tree", "node", "parent", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce("score", F.lit(0.0)).alias("score"))
+    replies.write.parquet(folder)
+    replies = spark.read.schema(replies.schema).parquet(folder)
     paths = reply_paths(replies)
     steps = paths.join(replies.drop("parent"), ["tree", "node"])
     ranked = F.row_number().over(W.partitionBy("tree").orderBy(F.desc("mean"), "leaf"))
