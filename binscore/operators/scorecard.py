@@ -1,8 +1,9 @@
 """Points scorecard: scaling, points per bin, scores and reason codes.
 
-Scoring is one narrow projection: each feature's points are a literal map
+Scoring is a narrow projection: each feature's points are a literal map
 lookup on its bin label, so scoring needs no join and no shuffle and works the
-same on a batch or a streaming DataFrame.
+same on a batch or a streaming DataFrame. A stored scorecard holds all that
+scoring needs: cuts, labels, points and scalars.
 """
 
 from __future__ import annotations
@@ -103,6 +104,51 @@ class Scorecard:
         ).cast(REASON_TYPE)
 
 
+def score_rows(df: DataFrame, card: Scorecard, keep: Sequence[str], n_reasons: int = 3) -> DataFrame:
+    """``keep..., score, raw_score, reasons`` for each row, with each bin looked up once."""
+    items = ", ".join(
+        f"named_struct('points', {card.contribution_sql(f)}, 'position', {i}, 'feature', {Q.string(f)})"
+        for i, f in enumerate(card.features)
+    )
+    kept = [Q.ident(k) for k in keep]
+    pointed = df.selectExpr(*kept, f"array({items}) AS __points")
+    total = f"aggregate(__points, {Q.double(card.scaling.base_points)}, (total, e) -> total + e.points)"
+    summed = pointed.selectExpr(*kept, f"{total} AS raw_score", "__points")
+    return summed.selectExpr(
+        *kept,
+        f"least(greatest(raw_score, {Q.double(card.lo)}), {Q.double(card.hi)}) AS score",
+        "raw_score",
+        f"transform(slice(array_sort(__points), 1, {int(n_reasons)}), "
+        "e -> named_struct('feature', e.feature, 'points', e.points)) AS reasons",
+    ).withColumn("reasons", F.col("reasons").cast(REASON_TYPE))
+
+
+def save_scorecard(card: Scorecard, spark: SparkSession, folder: str) -> None:
+    """Store ``card`` as the tables points_table, cuts and scalars below ``folder``,
+    which must not hold them yet."""
+    cuts = [(i, f, card.fit.cuts.get(f)) for i, f in enumerate(card.features)]
+    card.points_table(spark).write.parquet(f"{folder}/points_table")
+    spark.createDataFrame(cuts, "position int, feature string, cuts array<double>").write.parquet(f"{folder}/cuts")
+    card.scalars_table(spark).selectExpr("*", f"{Q.double(card.lo)} AS lo", f"{Q.double(card.hi)} AS hi").write.parquet(f"{folder}/scalars")
+
+
+def load_scorecard(spark: SparkSession, folder: str) -> Scorecard:
+    """The scorecard that :func:`save_scorecard` stored; it scores as the original did."""
+    cuts = {r["feature"]: r["cuts"] for r in spark.read.parquet(f"{folder}/cuts").orderBy("position").collect()}
+    rows = [r.asDict() for r in spark.read.parquet(f"{folder}/points_table").collect()]
+    scalars = spark.read.parquet(f"{folder}/scalars").collect()[0]
+    points: dict[str, dict[str, float]] = {f: {} for f in cuts}
+    for r in rows:
+        points[r["feature"]][r["bin"]] = r["points"]
+    fit = WoeFit(
+        cuts={f: list(c) for f, c in cuts.items() if c is not None},
+        categorical=[f for f, c in cuts.items() if c is None],
+        rows=rows,
+    )
+    scaling = Scaling(scalars["factor"], scalars["offset"], scalars["base_points"])
+    return Scorecard(fit, list(cuts), scaling, points, scalars["lo"], scalars["hi"])
+
+
 def build_scorecard(
     fit: WoeFit,
     model: LinearModel,
@@ -129,12 +175,3 @@ def reason_rows(df: DataFrame, card: Scorecard, key: str, n: int = 3) -> DataFra
         F.col("r.feature").alias("feature"),
         F.col("r.points").alias("points"),
     )
-
-
-def score_columns(card: Scorecard, keep: Sequence[str], n_reasons: int = 3) -> list[Column]:
-    return [
-        *[F.col(k) for k in keep],
-        card.score().alias("score"),
-        card.raw_score().alias("raw_score"),
-        card.reasons(n_reasons).alias("reasons"),
-    ]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from binscore import schema as S
 from binscore.operators.model import LinearModel
-from binscore.operators.scorecard import Scorecard, build_scorecard
+from binscore.operators.scorecard import Scorecard, build_scorecard, score_rows
 from binscore.operators.woe import WoeFit, fit_woe
 from binscore.plans.inputs import application_table
 
@@ -69,9 +69,4 @@ def probability_columns(fm: FixedModel) -> list:
 
 
 def scored(df: DataFrame, fm: FixedModel, keep: list[str]) -> DataFrame:
-    return df.select(
-        *keep,
-        fm.card.score().alias("score"),
-        fm.card.raw_score().alias("raw_score"),
-        fm.card.reasons(3).alias("reasons"),
-    )
+    return score_rows(df, fm.card, keep)

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from binscore import schema as S
 from binscore.operators import history as H
+from binscore.operators.audit import checked_rows, clean_rows, fault_counts, faulty_rows
 from binscore.operators.profile import missing_share as missing_share_op
-from binscore.plans.inputs import applicant_table, history_table
-from binscore.session import shared_dir
-from binscore.sources.tables import scan_history, write_table
+from binscore.plans.inputs import HISTORY_TABLES, applicant_table, history_table
+from binscore.session import job_dir, shared_dir
+from binscore.sources.tables import scan_history, table_path, write_table
 
 log = logging.getLogger(__name__)
 
@@ -93,3 +95,25 @@ def missing_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def applicant_features_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Application features of application_train with history attached (67 columns)."""
     return applicant_table(spark, data_dir, "train")
+
+
+def history_tables_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Set repeated and ownerless rows of the six history tables aside and count them.
+
+    Monthly statuses belong to a credit of ``bureau``, all other rows to an applicant.
+    Below ``out_dir``, ``clean/<table>`` holds what is left of each table with all its
+    columns, and ``set_aside/<table>`` the other rows with the reason.
+    """
+    out_dir = out_dir or job_dir(spark, "history_audit")
+    log.info("history audit: tables go to %s", out_dir)
+    applicants = [spark.read.parquet(table_path(data_dir, f"application_{s}")) for s in ("train", "test")]
+    credits = [spark.read.parquet(table_path(data_dir, "bureau"))]
+    counts = []
+    for name in HISTORY_TABLES:
+        key, owners = ("SK_ID_BUREAU", credits) if name == "bureau_balance" else (S.KEY, applicants)
+        write_table(checked_rows(spark.read.parquet(table_path(data_dir, name)), key, owners), f"{out_dir}/checked/{name}")
+        checked = spark.read.parquet(f"{out_dir}/checked/{name}")
+        write_table(clean_rows(checked), f"{out_dir}/clean/{name}")
+        write_table(faulty_rows(checked), f"{out_dir}/set_aside/{name}")
+        counts.append(fault_counts(checked, name))
+    return reduce(DataFrame.unionByName, counts)

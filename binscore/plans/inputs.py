@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from binscore.operators.features import application_features
 from binscore.operators.history import applicant_feature_table, history_features
-from binscore.sources.tables import scan_applications, scan_history
+from binscore.sources.tables import read_or_build, scan_applications, scan_history
 
 HISTORY_TABLES = [
     "bureau",
@@ -40,6 +40,15 @@ def history_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def applicant_table(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
-    """Application features of ``split`` with history features attached."""
-    return applicant_feature_table(application_table(spark, data_dir, split), history_table(spark, data_dir))
+def stored_history(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """The history features stored at ``path``; built from the tables when absent."""
+    return read_or_build(spark, path, lambda: history_table(spark, data_dir))
+
+
+def applicant_table(
+    spark: SparkSession, data_dir: str, split: str = "train", history: DataFrame | None = None
+) -> DataFrame:
+    """Application features of ``split`` with history features attached: those
+    given, or else built from the tables."""
+    history = history if history is not None else history_table(spark, data_dir)
+    return applicant_feature_table(application_table(spark, data_dir, split), history)

@@ -130,9 +130,9 @@ def application_encoding(spark: SparkSession, data_dir: str) -> WM.WoeModelRun:
     )
 
 
-def full_encoding(spark: SparkSession, data_dir: str) -> WM.WoeModelRun:
+def full_encoding(spark: SparkSession, data_dir: str, history: DataFrame | None = None) -> WM.WoeModelRun:
     return WM.fit_encoding(
-        applicant_table(spark, data_dir, "train"),
+        applicant_table(spark, data_dir, "train", history),
         S.FULL_NUMERIC_CANDIDATES,
         S.FULL_CATEGORICAL_CANDIDATES,
         0.01,
@@ -222,11 +222,14 @@ FULL_RUN_SCHEMA = (
 )
 
 
-def full_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> tuple[WM.WoeModelRun, dict, str]:
+def full_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, history: DataFrame | None = None
+) -> tuple[WM.WoeModelRun, dict, str]:
     """Fit the full WoE model, save its artefacts and return the run, its
     summary and the folder the artefacts went to."""
     out_dir = out_dir or job_dir(spark, "full_woe_model")
-    run = WM.fit_models(full_encoding(spark, data_dir))
+    log.info("full model: artefacts go to %s", out_dir)
+    run = WM.fit_models(full_encoding(spark, data_dir, history))
     values = WM.validation_summary(run)
     values["n_candidates"] = len(run.fit.candidates)
     values["n_kept"] = len(run.kept)
@@ -251,9 +254,10 @@ def full_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return run, values, out_dir
 
 
-def full_woe_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """WoE model on all 65 candidates with diagnostics; artefacts are saved."""
-    run, values, _ = full_model(spark, data_dir)
+def full_woe_model_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """WoE model on all 65 candidates with diagnostics; artefacts are saved below
+    ``out_dir``, or a logged folder of the session's shared one."""
+    run, values, _ = full_model(spark, data_dir, out_dir)
     run.release()
     return WM.run_summary_frame(spark, values, FULL_RUN_SCHEMA)
 

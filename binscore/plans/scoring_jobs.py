@@ -12,12 +12,12 @@ from binscore.operators import diagnostics as D
 from binscore.operators.metrics import binary_metrics, psi_band, psi_table
 from binscore.operators.model import destandardize, logistic_loss
 from binscore.operators.preprocess import weight_column
-from binscore.operators.scorecard import build_scorecard, reason_rows
+from binscore.operators.scorecard import build_scorecard, load_scorecard, reason_rows, save_scorecard, score_rows
 from binscore.operators.split import validation_flag, validation_thresholds
 from binscore.plans import fixed_scorecard as FX
-from binscore.plans.inputs import applicant_table, application_table
-from binscore.plans.model_jobs import full_model
-from binscore.plans.woe_model import SPLIT_COL
+from binscore.plans.inputs import applicant_table, application_table, stored_history
+from binscore.plans.model_jobs import full_encoding, full_model
+from binscore.plans.woe_model import SPLIT_COL, fit_models
 from binscore.session import job_dir
 from binscore.sources.tables import write_table
 
@@ -142,37 +142,66 @@ def prediction_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return ab.agg(F.count(F.lit(1)).alias("n"), D.pearson("a", "b").alias("r"))
 
 
-def score_applications_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score every application_test applicant with the stored scorecard and
-    reasons; the points table, scalars and scores are written as tables."""
+def score_applications_batch(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, card_dir: str | None = None
+) -> DataFrame:
+    """Score every application_test applicant, with reasons, from a stored scorecard.
+
+    ``card_dir`` holds the scorecard to use. Without it the six-feature scorecard is
+    fitted and stored first. Scores are written as a table below ``out_dir``.
+    """
     out_dir = out_dir or job_dir(spark, "scored_applications")
-    fm = FX.fixed_model(spark, data_dir)
-    write_table(fm.card.points_table(spark), f"{out_dir}/points_table")
-    write_table(fm.card.scalars_table(spark), f"{out_dir}/scalars")
-    scored = FX.scored(application_table(spark, data_dir, "test"), fm, [S.KEY])
+    if card_dir is None:
+        card_dir = f"{out_dir}/scorecard"
+        save_scorecard(FX.fixed_model(spark, data_dir).card, spark, card_dir)
+    log.info("scoring with %s, scores go to %s", card_dir, out_dir)
+    scored = score_rows(application_table(spark, data_dir, "test"), load_scorecard(spark, card_dir), [S.KEY])
     write_table(scored, f"{out_dir}/scores")
     return spark.read.parquet(f"{out_dir}/scores")
 
 
-def scorecard_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full model as a points scorecard, scoring every validation applicant."""
-    run, values, out_dir = full_model(spark, data_dir)
-    raw = destandardize(run.model_a, run.moments)
-    card = build_scorecard(run.fit, raw)
+def scorecard_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The full model as a points scorecard, scoring every validation applicant.
+
+    The scorecard, history features, scores and the direction check are stored below
+    ``out_dir``; the history tables are aggregated once.
+    """
+    out_dir = out_dir or job_dir(spark, "scorecard")
+    history = stored_history(spark, data_dir, f"{out_dir}/history_features")
+    run, _, _ = full_model(spark, data_dir, out_dir, history)
+    card = build_scorecard(run.fit, destandardize(run.model_a, run.moments))
     run.release()
-    write_table(card.points_table(spark), f"{out_dir}/points_table")
-    write_table(card.scalars_table(spark), f"{out_dir}/scalars")
-    table = applicant_table(spark, data_dir, "train")
+    save_scorecard(card, spark, f"{out_dir}/scorecard")
+    table = applicant_table(spark, data_dir, "train", history)
     th = validation_thresholds(table.select(S.KEY, S.LABEL))
-    val = table.where(validation_flag(th)).select(
-        S.KEY, S.LABEL, card.score().alias("score"), card.reasons(3).alias("reasons")
-    )
+    val = score_rows(table.where(validation_flag(th)), card, [S.KEY, S.LABEL]).drop("raw_score")
     write_table(val, f"{out_dir}/validation_scores")
     scores = spark.read.parquet(f"{out_dir}/validation_scores")
-    checks = scores.agg(D.pearson(F.col(S.LABEL).cast("double"), "score").alias("r")).collect()[0]["r"]
+    check = scores.agg(D.pearson(F.col(S.LABEL).cast("double"), "score").alias("r"))
+    write_table(check.select("r", (F.col("r") < -0.2).alias("passed")), f"{out_dir}/direction_check")
     write_table(_score_by_outcome(scores), f"{out_dir}/score_by_outcome")
     write_table(_examples(scores), f"{out_dir}/examples")
-    log.info("score-default correlation %s (expected below -0.2)", checks)
-    if checks is not None and checks >= -0.2:
-        log.warning("scorecard direction check failed: correlation %.4f is not below -0.2", checks)
+    result = spark.read.parquet(f"{out_dir}/direction_check").collect()[0]
+    if result["r"] is not None and not result["passed"]:
+        log.warning("scorecard direction check failed: correlation %.4f is not below -0.2", result["r"])
     return scores
+
+
+def new_applicant_scoring_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score every new applicant with the full scorecard, read back from its stored copy.
+
+    Fitting reads training applicants only. The probability is the score's own odds,
+    which a class-weighted fit leaves uncalibrated. Scorecard, history features and
+    scores are stored below ``out_dir``.
+    """
+    out_dir = out_dir or job_dir(spark, "new_applicant_scoring")
+    history = stored_history(spark, data_dir, f"{out_dir}/history_features")
+    run = fit_models(full_encoding(spark, data_dir, history), l2_b=None)
+    save_scorecard(build_scorecard(run.fit, destandardize(run.model_a, run.moments)), spark, f"{out_dir}/scorecard")
+    run.release()
+
+    card = load_scorecard(spark, f"{out_dir}/scorecard")
+    scored = score_rows(applicant_table(spark, data_dir, "test", history), card, [S.KEY])
+    odds = F.exp((F.col("raw_score") - card.scaling.offset) / card.scaling.factor)
+    write_table(scored.select(S.KEY, "raw_score", "score", (1 / (1 + odds)).alias("probability"), "reasons"), f"{out_dir}/scores")
+    return spark.read.parquet(f"{out_dir}/scores")

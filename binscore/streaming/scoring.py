@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from binscore import schema as S
 from binscore.operators.features import application_features
-from binscore.operators.scorecard import Scorecard
+from binscore.operators.scorecard import Scorecard, score_rows
 from binscore.streaming.rollups import file_stream
 
 
@@ -30,12 +30,7 @@ def score_stream(
     rows = file_stream(spark, source, cols, max_files_per_trigger)
     typed = rows.select(*[rows[c].cast(t).alias(c) for c, t in S.APPLICATION_TYPES.items() if c != S.LABEL])
     feats = application_features(typed)
-    scored = feats.select(
-        S.KEY,
-        card.score().alias("score"),
-        card.raw_score().alias("raw_score"),
-        card.reasons(3).alias("reasons"),
-    )
+    scored = score_rows(feats, card, [S.KEY])
     writer = (
         scored.writeStream.format("parquet")
         .outputMode("append")

@@ -13,7 +13,7 @@ from binscore.plans import binning_jobs as BJ
 from binscore.plans import history_jobs as HJ
 from binscore.plans import metric_jobs as MJ
 from binscore.plans import model_jobs as XJ
-from binscore.plans import scoring_jobs as SJ
+
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "binscore" / "plans"
 
@@ -38,6 +38,7 @@ JOBS = {
     "installment_rollup": HJ.installment_rollup,
     "history_features_build": HJ.history_features_build,
     "missing_share": HJ.missing_share,
+    "history_tables_audit": HJ.history_tables_audit,
     "quantile_edges": BJ.quantile_edges,
     "numeric_bins": BJ.numeric_bins,
     "categorical_bins": BJ.categorical_bins,
@@ -53,7 +54,6 @@ JOBS = {
     "psi": MJ.psi,
     "impute_mode": XJ.impute_mode,
     "balanced_weights": XJ.balanced_weights,
-    "score_by_outcome": SJ.score_by_outcome,
 }
 
 TABLES = [
