@@ -35,7 +35,7 @@ def score_ladder(
     score: str = "score",
     label: str = S.LABEL,
     group_cols: Sequence[str] = (),
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Per (group, distinct score) ascending: ``bad, good, n``, running sums
     ``cum_bad, cum_good, cum_n`` up to and including the score, and the group
@@ -93,7 +93,7 @@ def binary_metrics(
     label: str = S.LABEL,
     group_cols: Sequence[str] = (),
     strict: bool = True,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """``group..., n, n_bad, auc, gini, ks`` from a single ladder."""
     ladder = score_ladder(df, score, label, group_cols, rows_per_bucket)

@@ -5,7 +5,8 @@ A window ordered over a whole column runs in a single task, and Spark's exact
 Instead:
 
 1. one aggregation counts the values of each column; the number of buckets is
-   chosen so that a bucket holds at most ``rows_per_bucket`` values;
+   chosen so that a bucket holds about ``rows_per_bucket`` values, up to
+   ``MAX_BUCKETS``, which bounds what reaches the driver at any table size;
 2. with more than one bucket, one approximate pass (``approxQuantile``) gives
    the bucket splits, and ``Bucketizer`` assigns buckets by binary search on
    the JVM side;
@@ -13,11 +14,11 @@ Instead:
    aggregation, so a value held by a third of all rows is one row;
 4. a running total is the bucket's offset (from the small table of bucket
    totals) plus a running sum inside the bucket, a window partitioned by
-   bucket; an exact order statistic sorts only the buckets that hold the
-   wanted ranks.
+   bucket; an exact order statistic counts rows per bucket and then shuffles
+   and sorts only the buckets that hold the wanted ranks.
 
 At small sizes everything is one bucket and the plan is a plain window per
-column; at large sizes the work spreads over thousands of buckets.
+column; at large sizes the work spreads over up to ``MAX_BUCKETS`` buckets.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ INF = float("inf")
 # Values a single window task sorts at most (distinct values, after reduction).
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 
+# Buckets of one column at most; larger tables get larger buckets, whose sorts spill.
+MAX_BUCKETS = 2048
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL (group keys may be NULL)."""
@@ -50,9 +54,15 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> dict[str, int]:
     return {c: int(row[f"n{i}"]) for i, c in enumerate(cols)}
 
 
+def distinct_counts(df: DataFrame, cols: Sequence[str]) -> dict[str, int]:
+    """Distinct values per column, within a few percent, in one aggregation of small sketches."""
+    row = df.agg(*[F.approx_count_distinct(F.col(c)).alias(f"n{i}") for i, c in enumerate(cols)]).collect()[0]
+    return {c: int(row[f"n{i}"]) for i, c in enumerate(cols)}
+
+
 def bucket_count(counts: Mapping[str, int], rows_per_bucket: int) -> int:
     biggest = max(counts.values(), default=0)
-    return max(1, math.ceil(biggest / max(1, rows_per_bucket)))
+    return min(MAX_BUCKETS, max(1, math.ceil(biggest / max(1, rows_per_bucket))))
 
 
 def value_splits(
@@ -77,7 +87,7 @@ def _plain(name: str) -> Column:
     return F.col(name).cast("double") + F.lit(0.0)
 
 
-def distinct_values(
+def bucketed_values(
     df: DataFrame,
     cols: Sequence[str],
     measures: Mapping[str, Column] | None = None,
@@ -85,11 +95,11 @@ def distinct_values(
     names: Sequence[str] | None = None,
     n_buckets: int = 1,
 ) -> tuple[DataFrame, list[str]]:
-    """One row per (group, feature, value) with bucket id and summed measures.
+    """One row per row and feature: group columns, feature, value, bucket and measures.
 
     ``cols`` are numeric columns of ``df``; the long result names them
     ``names`` (default: the column names). NULL values are dropped. The
-    measure ``n`` (row count) is always present.
+    measure ``n`` (row count) is always present. A projection without shuffle.
     """
     names = list(names) if names is not None else list(cols)
     measures = dict(measures or {})
@@ -117,9 +127,11 @@ def distinct_values(
         *[m.alias(f"__m_{k}") for k, m in measures.items()],
         F.inline(F.array(*entries)),
     ).where(F.col("value").isNotNull())
-    keys = [*group_cols, "feature", "bucket", "value"]
-    distinct = long.groupBy(*keys).agg(*[F.sum(f"__m_{k}").alias(k) for k in measures])
-    return distinct, list(measures)
+    return long, list(measures)
+
+
+def _distinct(long: DataFrame, measures: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    return long.groupBy(*keys).agg(*[F.sum(f"__m_{k}").alias(k) for k in measures])
 
 
 def running_totals(
@@ -128,14 +140,18 @@ def running_totals(
     measures: Mapping[str, Column] | None = None,
     group_cols: Sequence[str] = (),
     names: Sequence[str] | None = None,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Per (group, feature, distinct value) in ascending order: each measure,
     ``cum_<m>`` its running sum up to and including the value, and ``tot_<m>``
-    the total over the group and feature."""
-    nb = bucket_count(value_counts(df, cols), rows_per_bucket)
-    distinct, ms = distinct_values(df, cols, measures, group_cols, names, nb)
+    the total over the group and feature.
+
+    Buckets hold ``rows_per_bucket`` distinct values; None skips the counting pass
+    where a column is known to have few distinct values."""
+    nb = 1 if rows_per_bucket is None else bucket_count(distinct_counts(df, cols), rows_per_bucket)
+    long, ms = bucketed_values(df, cols, measures, group_cols, names, nb)
     part = [*group_cols, "feature"]
+    distinct = _distinct(long, ms, [*part, "bucket", "value"])
     if nb == 1:
         upto = Window.partitionBy(*part).orderBy("value").rowsBetween(
             Window.unboundedPreceding, Window.currentRow
@@ -188,7 +204,7 @@ def order_statistics(
     """
     counts = value_counts(df, cols)
     nb = bucket_count(counts, rows_per_bucket)
-    distinct, _ = distinct_values(df, cols, None, (), None, nb)
+    long, ms = bucketed_values(df, cols, n_buckets=nb)
     # Ranks wanted per column: (position index, side, rank, frac).
     wanted: dict[str, list[tuple[int, int, int, float]]] = {}
     for c in cols:
@@ -206,7 +222,8 @@ def order_statistics(
     if nb == 1:
         located = {(c, 0): [(q, side, r, frac) for q, side, r, frac in rows] for c, rows in wanted.items()}
     else:
-        totals = distinct.groupBy("feature", "bucket").agg(F.sum("n").alias("n")).collect()
+        # At most columns x MAX_BUCKETS rows.
+        totals = long.groupBy("feature", "bucket").agg(F.count("*").alias("n")).collect()
         per: dict[str, list[tuple[int, int]]] = {}
         for r in totals:
             per.setdefault(r["feature"], []).append((r["bucket"], int(r["n"])))
@@ -230,8 +247,11 @@ def order_statistics(
     inside = Window.partitionBy("feature", "bucket").orderBy("value").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
+    if nb > 1:
+        held = targets.select("feature", "bucket").distinct()
+        long = long.join(F.broadcast(held), ["feature", "bucket"], "left_semi")
     spans = (
-        distinct.join(F.broadcast(targets.select("feature", "bucket").distinct()), ["feature", "bucket"], "left_semi")
+        _distinct(long, ms, ["feature", "bucket", "value"])
         .select("feature", "bucket", "value", "n", F.sum("n").over(inside).alias("end"))
         .select("feature", "bucket", "value", (F.col("end") - F.col("n")).alias("start"), "end")
     )

@@ -80,7 +80,8 @@ def auc_approx(spark: SparkSession, data_dir: str, n_buckets: int = 4096) -> Dat
     keyed = b.select(
         S.LABEL, (F.col("__b") * 2 + F.when(F.col("score") == lower, 0).otherwise(1)).alias("score")
     )
-    m = M.binary_metrics(keyed, "score", rows_per_bucket=4 * n_buckets)
+    # The histogram has 2 * n_buckets rows at most, at any table size.
+    m = M.binary_metrics(keyed, "score", rows_per_bucket=None)
     return m.select("auc", F.col("n_bad").cast("long").alias("n_bad"), (F.col("n") - F.col("n_bad")).cast("long").alias("n_good"))
 
 
