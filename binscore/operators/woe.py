@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from binscore import schema as S
 from binscore.functions.bins import bin_label, label_sql, lookup_sql
-from binscore.operators.ordered import DEFAULT_ROWS_PER_BUCKET, order_statistics, quantile_positions
+from binscore.operators.ordered import DEFAULT_ROWS_PER_BUCKET, order_statistics, quantile_positions, value_counts
 
 EPSILON = 0.5
 INF = float("inf")
@@ -67,13 +67,19 @@ def approx_quantile_cuts(
     df: DataFrame, cols: Sequence[str], n_bins: int = 10, accuracy: int = 10000
 ) -> dict[str, list[float]]:
     """Cuts from ``percentile_approx`` (rank error at most n / accuracy), with
-    the exact minimum and maximum as outer edges; one pass over the rows."""
+    the exact minimum and maximum as outer edges; no shuffle of rows.
+
+    An edge lies between the values at the two ranks around its position, so that
+    small tables get the exact quantiles."""
     if not cols:
         return {}
-    probs = [i / n_bins for i in range(1, n_bins)]
+    counts = value_counts(df, cols)
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
+        n = max(counts[c], 1)
+        ranks = [(n - 1) * k // n_bins + side for k in range(1, n_bins) for side in (0, 1)]
+        probs = [min((rank + 0.5) / n, 1.0) for rank in ranks]
         aggs += [
             F.min(x).alias(f"lo{i}"),
             F.max(x).alias(f"hi{i}"),
@@ -85,7 +91,9 @@ def approx_quantile_cuts(
         if row[f"lo{i}"] is None:
             out[c] = []
             continue
-        edges = [row[f"lo{i}"], *row[f"q{i}"], row[f"hi{i}"]]
+        shares = [(counts[c] - 1) * k % n_bins / n_bins for k in range(1, n_bins)]
+        pairs = zip(row[f"q{i}"][::2], row[f"q{i}"][1::2], shares)
+        edges = [row[f"lo{i}"], *[a + share * (b - a) for a, b, share in pairs], row[f"hi{i}"]]
         out[c] = cuts_from_edges([float(e) for e in edges])
     return out
 

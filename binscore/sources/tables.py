@@ -6,12 +6,15 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from binscore import schema as S
 from binscore.functions import sqltext as Q
 
 
+#: Published CSV files whose names differ from their tables'.
+CSV_NAMES = {"pos_cash_balance": "POS_CASH_balance"}
+
+
 class MissingTableError(FileNotFoundError):
     """A named input table does not exist."""
 
@@ -21,12 +24,33 @@ class MissingColumnError(KeyError):
 
 
 def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
-    return f"{base_dir.rstrip('/')}/{name}.{fmt}"
+    file = CSV_NAMES.get(name, name) if fmt == "csv" else name
+    return f"{base_dir.rstrip('/')}/{file}.{fmt}"
+
+
+def _load(spark: SparkSession, path: str, fmt: str) -> DataFrame | None:
+    """The table at ``path``, CSV columns as text; None if there is nothing."""
+    reader = spark.read.option("header", True).option("escape", '"') if fmt == "csv" else spark.read
+    try:
+        return reader.format(fmt).load(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return None
+        raise
+
 
+def _clean(name: str, type_name: str, fmt: str) -> str:
+    """Cast a column to its declared type; a floating NaN becomes NULL.
 
-def _clean(name: str, type_name: str) -> str:
-    """Cast a column to its declared type; a floating NaN becomes NULL."""
-    c = f"CAST({Q.ident(name)} AS {type_name.upper()})"
+    CSV text that stands for a missing value is NULL, and whole numbers may be
+    written with a fraction of zero.
+    """
+    c = Q.ident(name)
+    if fmt == "csv":
+        c = f"CASE WHEN {c} NOT IN ('', 'NA', 'NaN', 'nan') THEN {c} END"
+        if type_name in ("int", "long", "bigint"):
+            c = f"CAST({c} AS DECIMAL(38, 6))"
+    c = f"CAST({c} AS {type_name.upper()})"
     if type_name in ("double", "float"):
         return f"nanvl({c}, CAST(NULL AS DOUBLE)) AS {Q.ident(name)}"
     return f"{c} AS {Q.ident(name)}"
@@ -37,7 +61,7 @@ def read_columns(
     base_dir: str,
     name: str,
     types: dict[str, str],
-    fmt: str = "parquet",
+    fmt: str | None = None,
     optional: tuple[str, ...] = (),
 ) -> DataFrame:
     """Read table ``name`` under ``base_dir`` and select ``types`` by name.
@@ -45,41 +69,30 @@ def read_columns(
     Columns are matched by name, never by position, and cast to the declared
     type; other columns are ignored, so Parquet reads only what is asked for.
     CSV input is read with its header as text and cast the same way, with the
-    usual null tokens mapped to NULL. Raises :class:`MissingTableError` naming
+    usual null tokens mapped to NULL. Without ``fmt``, Parquet is read where it
+    exists and CSV otherwise. Raises :class:`MissingTableError` naming
     the table and :class:`MissingColumnError` naming the first absent column
     that is not listed in ``optional``.
     """
-    path = table_path(base_dir, name, fmt)
-    try:
-        if fmt == "csv":
-            raw = (
-                spark.read.option("header", True)
-                .option("nullValue", "")
-                .option("nanValue", "NaN")
-                .csv(path)
-            )
-        else:
-            raw = spark.read.format(fmt).load(path)
-        present = set(raw.columns)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            raise MissingTableError(f"table {name!r} not found at {path}") from exc
-        raise
+    for fmt in [fmt] if fmt else ["parquet", "csv"]:
+        raw = _load(spark, table_path(base_dir, name, fmt), fmt)
+        if raw is not None:
+            break
+    else:
+        raise MissingTableError(f"table {name!r} not found in {base_dir}")
+    present = set(raw.columns)
     cols = []
     for col_name, type_name in types.items():
         if col_name not in present:
             if col_name in optional:
                 continue
             raise MissingColumnError(f"table {name!r} has no column {col_name!r}")
-        if fmt == "csv":
-            text = F.col(col_name)
-            raw = raw.withColumn(col_name, F.when(~text.isin("NA", "NaN", "nan"), text))
-        cols.append(_clean(col_name, type_name))
+        cols.append(_clean(col_name, type_name, fmt))
     return raw.selectExpr(*cols)
 
 
 def scan_applications(
-    spark: SparkSession, base_dir: str, split: str = "train", fmt: str = "parquet"
+    spark: SparkSession, base_dir: str, split: str = "train", fmt: str | None = None
 ) -> DataFrame:
     """The 30 used columns of ``application_{split}`` (29 without TARGET), typed."""
     types = dict(S.APPLICATION_TYPES)
@@ -88,7 +101,7 @@ def scan_applications(
     return read_columns(spark, base_dir, f"application_{split}", types, fmt)
 
 
-def scan_history(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+def scan_history(spark: SparkSession, base_dir: str, name: str, fmt: str | None = None) -> DataFrame:
     """The used columns of one history table, typed."""
     return read_columns(spark, base_dir, name, S.HISTORY_TYPES[name], fmt)
 
