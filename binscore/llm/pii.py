@@ -6,7 +6,8 @@ every character of its output, the source characters that it stands for:
 
 1. look-alike letters and digits of other alphabets become ASCII, invisible
    characters vanish;
-2. spelled-out digits and "plus" become digits and "+";
+2. "[.]", "(dot)" and the like between digits become ".", spelled-out digits and
+   "plus" become digits and "+";
 3. "(at)", "[dot]", "name at host dot org" and the like become "@" and ".".
 
 What the same detectors find in the result is mapped back to source characters.
@@ -148,9 +149,11 @@ _DIGIT_WORDS = {
 _WORD = "|".join(sorted(_DIGIT_WORDS, key=len, reverse=True))
 _GAP = r"(?:[ \t]*[,;/-]?[ \t]*|[ \t]*\n[ \t]*)"
 _DOT_WORD = r"(?:dot|point|punkt|punto)"
+_DOT = r"[ \t]*(?:[\[({<][ \t]*(?:dot|\.|punkt|punto|point)[ \t]*[\])}>]|_dot_)[ \t]*"
+_NUMBER_DOT = re.compile(rf"(?<=[0-9]){_DOT}(?=[0-9])", re.IGNORECASE)
 _DIGIT = rf"(?:(?:{_WORD})(?![^\W\d_])|[0-9]+)"
 _SPELLED = re.compile(
-    rf"(?<![^\W_])(?:(?:plus[ \t]+|\+[ \t]*)(?={_DIGIT}))?{_DIGIT}(?:(?:{_GAP}|[ \t]+{_DOT_WORD}[ \t]+|[ \t]*[.()][ \t]*){_DIGIT})+", re.IGNORECASE
+    rf"(?<![^\W_])(?:(?:plus[ \t]+|\+[ \t]*)(?={_DIGIT}))?{_DIGIT}(?:(?:{_GAP}|[ \t]+{_DOT_WORD}[ \t]+|[ \t]*[.()][ \t]*|{_DOT}){_DIGIT})+", re.IGNORECASE
 )
 _SPELLED_PART = re.compile(rf"(?P<plus>plus|\+)|(?P<dot>{_DOT_WORD}|\.)|(?P<word>{_WORD})|(?P<digit>[0-9])", re.IGNORECASE)
 _HAS_WORD = re.compile(rf"(?<![^\W_])(?:{_WORD}|plus|{_DOT_WORD})(?![^\W_])", re.IGNORECASE)
@@ -167,7 +170,6 @@ def _digits(m: re.Match) -> list[tuple[str, int, int]]:
 
 
 _AT = r"[ \t]*(?:[\[({<][ \t]*(?:at|@|ät|arroba|arobase)[ \t]*[\])}>]|_at_)[ \t]*"
-_DOT = r"[ \t]*(?:[\[({<][ \t]*(?:dot|\.|punkt|punto|point)[ \t]*[\])}>]|_dot_)[ \t]*"
 _LABEL = r"[A-Za-z0-9_%+-]+"
 _SPOKEN_DOT = r"[ \t]+(?:dot|punkt|punto|point)[ \t]+"
 #: Last labels of hosts that are taken as such when spoken, as in "name at host dot org".
@@ -190,7 +192,7 @@ def _mail(m: re.Match) -> list[tuple[str, int, int]]:
 #: A text without any of these has nothing to undo.
 _FOREIGN = re.compile("[^\x00-\xff]|\xad")
 _NUMBER_RUN = re.compile(rf"(?<![^\W_])(?:{_WORD}|[0-9])(?:[^\w]{{1,4}}(?:{_WORD}|{_DOT_WORD}|[0-9]+)(?![^\W\d_])){{2}}|plus[ \t]+(?:{_WORD}|[0-9])", re.IGNORECASE)
-_MAIL_SIGN = re.compile(r"[\[({<_][ \t]*(?:at|@|ät|arroba|arobase|dot|\.|punkt|punto|point)[ \t]*[\])}>_]|[ \t](?:dot|punkt|punto|point)[ \t]|[ \t]@|@[ \t]", re.IGNORECASE)
+_SIGN = re.compile(r"[\[({<_][ \t]*(?:at|@|ät|arroba|arobase|dot|\.|punkt|punto|point)[ \t]*[\])}>_]|[ \t](?:dot|punkt|punto|point)[ \t]|[ \t]@|@[ \t]", re.IGNORECASE)
 
 
 def undisguise(text: str) -> Traced | None:
@@ -203,10 +205,14 @@ def undisguise(text: str) -> Traced | None:
         if out.text == text:
             out = None
     now = out.text if out else text
+    signs = _SIGN.search(now)
+    if signs:
+        out = (out or Traced.of(text)).rewrite(_NUMBER_DOT, lambda m: [(".", *m.span())])
+        now = out.text
     if _HAS_WORD.search(now) and _NUMBER_RUN.search(now):
         out = (out or Traced.of(text)).rewrite(_SPELLED, _digits)
         now = out.text
-    if _MAIL_SIGN.search(now):
+    if signs:
         out = (out or Traced.of(text)).rewrite(_MAIL, _mail)
     return out
 
