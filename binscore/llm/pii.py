@@ -155,17 +155,27 @@ _DIGIT = rf"(?:(?:{_WORD})(?![^\W\d_])|[0-9]+)"
 _SPELLED = re.compile(
     rf"(?<![^\W_])(?:(?:plus[ \t]+|\+[ \t]*)(?={_DIGIT}))?{_DIGIT}(?:(?:{_GAP}|[ \t]+{_DOT_WORD}[ \t]+|[ \t]*[.()][ \t]*|{_DOT}){_DIGIT})+", re.IGNORECASE
 )
-_SPELLED_PART = re.compile(rf"(?P<plus>plus|\+)|(?P<dot>{_DOT_WORD}|\.)|(?P<word>{_WORD})|(?P<digit>[0-9])", re.IGNORECASE)
+_SPELLED_PART = re.compile(rf"(?P<plus>plus|\+)|(?P<dot>{_DOT_WORD}|\.)|(?P<word>{_WORD})|(?P<digits>[0-9]+)", re.IGNORECASE)
+_BREAK = re.compile(r"[,;/\n]")
 _HAS_WORD = re.compile(rf"(?<![^\W_])(?:{_WORD}|plus|{_DOT_WORD})(?![^\W_])", re.IGNORECASE)
 
 
 def _digits(m: re.Match) -> list[tuple[str, int, int]]:
     if not _HAS_WORD.search(m[0]):
         return [(c, m.start() + i, m.start() + i + 1) for i, c in enumerate(m[0])]
-    out = []
+    out, last = [], None
     for p in _SPELLED_PART.finditer(m.string, m.start(), m.end()):
-        char = {"plus": "+", "dot": ".", "digit": p[0]}.get(p.lastgroup) or _DIGIT_WORDS[p[0].lower()]
-        out.append((char, *p.span()))
+        kind, a, b = p.lastgroup, *p.span()
+        if last and last.end() < a and {kind, last.lastgroup} <= {"word", "digits"}:
+            # Single digits run together; groups of digits and what commas part stay apart.
+            groups = any(q.lastgroup == "digits" and len(q[0]) > 1 for q in (last, p))
+            if groups or _BREAK.search(m.string, last.end(), a):
+                out.append((" ", last.end(), a))
+        if kind == "digits":
+            out += [(c, a + i, a + i + 1) for i, c in enumerate(p[0])]
+        else:
+            out.append(({"plus": "+", "dot": "."}.get(kind) or _DIGIT_WORDS[p[0].lower()], a, b))
+        last = p
     return out
 
 
@@ -191,7 +201,6 @@ def _mail(m: re.Match) -> list[tuple[str, int, int]]:
 
 #: A text without any of these has nothing to undo.
 _FOREIGN = re.compile("[^\x00-\xff]|\xad")
-_NUMBER_RUN = re.compile(rf"(?<![^\W_])(?:{_WORD}|[0-9])(?:[^\w]{{1,4}}(?:{_WORD}|{_DOT_WORD}|[0-9]+)(?![^\W\d_])){{2}}|plus[ \t]+(?:{_WORD}|[0-9])", re.IGNORECASE)
 _SIGN = re.compile(r"[\[({<_][ \t]*(?:at|@|ät|arroba|arobase|dot|\.|punkt|punto|point)[ \t]*[\])}>_]|[ \t](?:dot|punkt|punto|point)[ \t]|[ \t]@|@[ \t]", re.IGNORECASE)
 
 
@@ -209,7 +218,7 @@ def undisguise(text: str) -> Traced | None:
     if signs:
         out = (out or Traced.of(text)).rewrite(_NUMBER_DOT, lambda m: [(".", *m.span())])
         now = out.text
-    if _HAS_WORD.search(now) and _NUMBER_RUN.search(now):
+    if _HAS_WORD.search(now) and any(_HAS_WORD.search(m[0]) for m in _SPELLED.finditer(now)):
         out = (out or Traced.of(text)).rewrite(_SPELLED, _digits)
         now = out.text
     if signs:
