@@ -200,7 +200,7 @@ def _mail(m: re.Match) -> list[tuple[str, int, int]]:
 
 
 #: A text without any of these has nothing to undo.
-_FOREIGN = re.compile("[^\x00-\xff]|\xad")
+_FOREIGN = re.compile("[^\x00-\xff]|[\xa0\xad]")
 _SIGN = re.compile(r"[\[({<_][ \t]*(?:at|@|ät|arroba|arobase|dot|\.|punkt|punto|point)[ \t]*[\])}>_]|[ \t](?:dot|punkt|punto|point)[ \t]|[ \t]@|@[ \t]", re.IGNORECASE)
 
 

@@ -46,6 +46,8 @@ def test_plain_identifiers_match_patterns():
         ("at １９２.168.0.1 x", "ip", "１９２.168.0.1"),
         ("at 192 dot 168 dot 100 dot 200 3 times", "ip", "192 dot 168 dot 100 dot 200"),
         ("card 4111 1111 1111 111 one ok", "card", "4111 1111 1111 111 one"),
+        ("à +33\xa06\xa012\xa034\xa056\xa078.", "phone", "+33\xa06\xa012\xa034\xa056\xa078"),
+        ("carte 4111\xa01111\xa01111\xa01111", "card", "4111\xa01111\xa01111\xa01111"),
         ("at 192[.]168[.]1[.]1, 4 times", "ip", "192[.]168[.]1[.]1"),
         ("at 192(dot)168(dot)1(dot)1 x", "ip", "192(dot)168(dot)1(dot)1"),
         ("at one nine two [dot] one six eight [dot] one [dot] one.", "ip", "one nine two [dot] one six eight [dot] one [dot] one"),
