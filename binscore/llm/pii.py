@@ -147,17 +147,19 @@ _DIGIT_WORDS = {
     for digit, word in enumerate(words.split())
 } | {"oh": "0"}
 _WORD = "|".join(sorted(_DIGIT_WORDS, key=len, reverse=True))
+#: Only these go on with a word; Chinese, for one, writes its characters right beside it.
+_LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 _GAP = r"(?:[ \t]*[,;/-]?[ \t]*|[ \t]*\n[ \t]*)"
 _DOT_WORD = r"(?:dot|point|punkt|punto)"
 _DOT = r"[ \t]*(?:[\[({<][ \t]*(?:dot|\.|punkt|punto|point)[ \t]*[\])}>]|_dot_)[ \t]*"
 _NUMBER_DOT = re.compile(rf"(?<=[0-9]){_DOT}(?=[0-9])", re.IGNORECASE)
-_DIGIT = rf"(?:(?:{_WORD})(?![^\W\d_])|[0-9]+)"
+_DIGIT = rf"(?:(?:{_WORD})(?![{_LATIN}])|[0-9]+)"
 _SPELLED = re.compile(
-    rf"(?<![^\W_])(?:(?:plus[ \t]+|\+[ \t]*)(?={_DIGIT}))?{_DIGIT}(?:(?:{_GAP}|[ \t]+{_DOT_WORD}[ \t]+|[ \t]*[.()][ \t]*|{_DOT}){_DIGIT})+", re.IGNORECASE
+    rf"(?<![{_LATIN}0-9])(?:(?:plus[ \t]+|\+[ \t]*)(?={_DIGIT}))?{_DIGIT}(?:(?:{_GAP}|[ \t]+{_DOT_WORD}[ \t]+|[ \t]*[.()][ \t]*|{_DOT}){_DIGIT})+", re.IGNORECASE
 )
 _SPELLED_PART = re.compile(rf"(?P<plus>plus|\+)|(?P<dot>{_DOT_WORD}|\.)|(?P<word>{_WORD})|(?P<digits>[0-9]+)", re.IGNORECASE)
 _BREAK = re.compile(r"[,;/\n]")
-_HAS_WORD = re.compile(rf"(?<![^\W_])(?:{_WORD}|plus|{_DOT_WORD})(?![^\W_])", re.IGNORECASE)
+_HAS_WORD = re.compile(rf"(?<![{_LATIN}0-9])(?:{_WORD}|plus|{_DOT_WORD})(?![{_LATIN}0-9])", re.IGNORECASE)
 
 
 def _digits(m: re.Match) -> list[tuple[str, int, int]]:
@@ -188,7 +190,7 @@ _ANY_DOT = rf"(?:{_DOT}|{_SPOKEN_DOT}|\.)"
 _MAIL = re.compile(
     rf"(?<![A-Za-z0-9_%+.-]){_LABEL}(?:{_ANY_DOT}{_LABEL}){{0,5}}"
     rf"(?:(?:{_AT}|[ \t]*@[ \t]*)[A-Za-z0-9-]+(?:{_ANY_DOT}[A-Za-z0-9-]+)*{_ANY_DOT}[A-Za-z]{{2,24}}"
-    rf"|[ \t]+(?:at|arroba|arobase)[ \t]+[A-Za-z0-9-]+(?:{_ANY_DOT}[A-Za-z0-9-]+)*(?:{_DOT}|{_SPOKEN_DOT})(?:{_ENDINGS}))(?![A-Za-z0-9])",
+    rf"|[ \t]+(?:at|arroba|arobase)[ \t]+[A-Za-z0-9-]+(?:{_ANY_DOT}[A-Za-z0-9-]+)*(?:{_DOT}|{_SPOKEN_DOT})(?:{_ENDINGS}))(?![{_LATIN}0-9])",
     re.IGNORECASE,
 )
 _MAIL_PART = re.compile(rf"(?P<at>{_AT}|[ \t]*@[ \t]*|[ \t]+(?:at|arroba|arobase)[ \t]+)|(?P<dot>{_ANY_DOT})|(?P<char>[^ \t])", re.IGNORECASE)
@@ -226,6 +228,20 @@ def undisguise(text: str) -> Traced | None:
     return out
 
 
+def _goes_on(text: str, edge: int, beside: int) -> bool:
+    """Whether an identifier that ends at ``edge`` is cut out of a word or number.
+
+    ``beside`` is the next character outside. Only what is ASCII once normalised goes on
+    with an identifier, but a look-alike letter amid its own alphabet is just a letter.
+    """
+    if not (0 <= beside < len(text) and text[edge].isalnum() and text[beside].isalnum()):
+        return False
+    if text[beside].translate(_PLAIN).isascii():
+        return True
+    alphabets = {unicodedata.name(text[i], "").partition(" ")[0] for i in (edge, beside)}
+    return text[edge] in _ALIKE[0] and len(alphabets) == 1
+
+
 def find(text: str) -> list[tuple[str, int, int, bool]]:
     """All identifiers of a text as (kind, start, end, disguised), by kind and start.
 
@@ -240,7 +256,7 @@ def find(text: str) -> list[tuple[str, int, int, bool]]:
         covered = sorted((a, b) for _, a, b in plain)
         for kind, a, b in detect(traced.text):
             start, end = traced.starts[a], traced.ends[b - 1]
-            inside = (start and text[start - 1].isalnum() and text[start].isalnum()) or (text[end : end + 1].isalnum() and text[end - 1].isalnum())
+            inside = _goes_on(text, start, start - 1) or _goes_on(text, end - 1, end)
             whole = kind == "email"
             if not inside and not any((x <= start and end <= y) if whole else (x < end and start < y) for x, y in covered):
                 found.append((kind, start, end, True))

@@ -48,6 +48,11 @@ def test_plain_identifiers_match_patterns():
         ("card 4111 1111 1111 111 one ok", "card", "4111 1111 1111 111 one"),
         ("à +33\xa06\xa012\xa034\xa056\xa078.", "phone", "+33\xa06\xa012\xa034\xa056\xa078"),
         ("carte 4111\xa01111\xa01111\xa01111", "card", "4111\xa01111\xa01111\xa01111"),
+        ("电话＋４９１７１５５５１２３４号", "phone", "＋４９１７１５５５１２３４"),
+        ("卡４１１１１１１１１１１１１１１１的", "card", "４１１１１１１１１１１１１１１１"),
+        ("地址１９２.168.0.1です", "ip", "１９２.168.0.1"),
+        ("邮箱ｊｏｈｎ＠ｅｘａｍｐｌｅ．ｃｏｍ谢谢", "email", "ｊｏｈｎ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
+        ("是one nine two dot one six eight dot one dot one吗", "ip", "one nine two dot one six eight dot one dot one"),
         ("at 192[.]168[.]1[.]1, 4 times", "ip", "192[.]168[.]1[.]1"),
         ("at 192(dot)168(dot)1(dot)1 x", "ip", "192(dot)168(dot)1(dot)1"),
         ("at one nine two [dot] one six eight [dot] one [dot] one.", "ip", "one nine two [dot] one six eight [dot] one [dot] one"),
@@ -57,7 +62,7 @@ def test_disguises_map_back_to_the_source(text, kind, found):
     assert [(k, text[a:b]) for k, a, b, hidden in pii.find(text) if hidden] == [(kind, found)]
 
 
-@pytest.mark.parametrize("text", ["look at this dot on the wall", "one two three four five", "+1 (848) 555-1373 Un an", "he was at home. dot", ""])
+@pytest.mark.parametrize("text", ["look at this dot on the wall", "one two three four five", "+1 (848) 555-1373 Un an", "he was at home. dot", "1.2.3.Здесь", "x１.２.３.４", ""])
 def test_ordinary_text_has_no_disguise(text):
     assert not [s for s in pii.find(text) if s[3]]
 
