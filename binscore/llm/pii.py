@@ -182,21 +182,37 @@ def _digits(m: re.Match) -> list[tuple[str, int, int]]:
 
 
 _AT = r"[ \t]*(?:[\[({<][ \t]*(?:at|@|ät|arroba|arobase)[ \t]*[\])}>]|_at_)[ \t]*"
-_LABEL = r"[A-Za-z0-9_%+-]+"
+# "_dot_" within a label always parts it, so that a long text has one reading only.
+_LABEL = r"(?:[A-Za-z0-9%+-]++|_(?!dot_[A-Za-z0-9_%+-]))+"
 _SPOKEN_DOT = r"[ \t]+(?:dot|punkt|punto|point)[ \t]+"
 #: Last labels of hosts that are taken as such when spoken, as in "name at host dot org".
-_ENDINGS = "com|org|net|edu|gov|info|biz|io|ai|dev|app|eu|de|at|ch|fr|be|es|it|pt|nl|uk|ie|us|ca|mx|ar|br|au|in|jp|test|example"
+_ENDINGS = "|".join(
+    (
+        "com org net edu gov info biz dev app test example "
+        "ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bv bw by bz "
+        "ca cc cd cf cg ch ci ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr "
+        "ga gb gd ge gf gg gh gi gl gm gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu id ie il im in io iq ir is it je jm jo jp "
+        "ke kg kh ki km kn kp kr kw ky kz la lb lc li lk lr ls lt lu lv ly ma mc md me mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx my mz "
+        "na nc ne nf ng ni nl no np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw "
+        "sa sb sc sd se sg sh si sj sk sl sm sn so sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to tr tt tv tw tz "
+        "ua ug uk us uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw"
+    ).split()
+)
 _ANY_DOT = rf"(?:{_DOT}|{_SPOKEN_DOT}|\.)"
 _MAIL = re.compile(
-    rf"(?<![A-Za-z0-9_%+.-]){_LABEL}(?:{_ANY_DOT}{_LABEL}){{0,5}}"
+    rf"(?<![A-Za-z0-9_%+.-])(?:{_LABEL}(?:{_ANY_DOT}{_LABEL})*"
     rf"(?:(?:{_AT}|[ \t]*@[ \t]*)[A-Za-z0-9-]+(?:{_ANY_DOT}[A-Za-z0-9-]+)*{_ANY_DOT}[A-Za-z]{{2,24}}"
-    rf"|[ \t]+(?:at|arroba|arobase)[ \t]+[A-Za-z0-9-]+(?:{_ANY_DOT}[A-Za-z0-9-]+)*(?:{_DOT}|{_SPOKEN_DOT})(?:{_ENDINGS}))(?![{_LATIN}0-9])",
+    rf"|[ \t]+(?:at|arroba|arobase)[ \t]+[A-Za-z0-9-]+(?:{_ANY_DOT}[A-Za-z0-9-]+)*(?:{_DOT}|{_SPOKEN_DOT})(?:{_ENDINGS}))(?![{_LATIN}0-9])"
+    # Many labels without an at sign are passed over at once, not tried from each label.
+    rf"|(?P<other>{_LABEL}(?:{_ANY_DOT}{_LABEL}){{6,}}+))",
     re.IGNORECASE,
 )
 _MAIL_PART = re.compile(rf"(?P<at>{_AT}|[ \t]*@[ \t]*|[ \t]+(?:at|arroba|arobase)[ \t]+)|(?P<dot>{_ANY_DOT})|(?P<char>[^ \t])", re.IGNORECASE)
 
 
 def _mail(m: re.Match) -> list[tuple[str, int, int]]:
+    if m["other"]:
+        return [(c, m.start() + i, m.start() + i + 1) for i, c in enumerate(m[0])]
     marks = {"at": "@", "dot": "."}
     return [(marks.get(p.lastgroup, p[0]), *p.span()) for p in _MAIL_PART.finditer(m.string, m.start(), m.end())]
 

@@ -5,6 +5,7 @@ All names, addresses and numbers are made up for the tests.
 
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +54,8 @@ def test_plain_identifiers_match_patterns():
         ("地址１９２.168.0.1です", "ip", "１９２.168.0.1"),
         ("邮箱ｊｏｈｎ＠ｅｘａｍｐｌｅ．ｃｏｍ谢谢", "email", "ｊｏｈｎ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
         ("是one nine two dot one six eight dot one dot one吗", "ip", "one nine two dot one six eight dot one dot one"),
+        ("to anna at host dot se now", "email", "anna at host dot se"),
+        ("to a.b.c.d.e.f.g.h (at) example (dot) org.", "email", "a.b.c.d.e.f.g.h (at) example (dot) org"),
         ("at 192[.]168[.]1[.]1, 4 times", "ip", "192[.]168[.]1[.]1"),
         ("at 192(dot)168(dot)1(dot)1 x", "ip", "192(dot)168(dot)1(dot)1"),
         ("at one nine two [dot] one six eight [dot] one [dot] one.", "ip", "one nine two [dot] one six eight [dot] one [dot] one"),
@@ -67,6 +70,13 @@ def test_ordinary_text_has_no_disguise(text):
     assert not [s for s in pii.find(text) if s[3]]
 
 
+@pytest.mark.parametrize("part", ["a dot ", "a_dot_", "a_at_", "a.", "a (dot) ", "1 dot ", "one "])
+def test_long_runs_take_linear_time(part):
+    begin = time.process_time()
+    pii.find(part * 20_000)
+    assert time.process_time() - begin < 5
+
+
 def test_columns(spark):
     rows = spark.createDataFrame([(1, "a@b.org, 1.2.3.4"), (2, None), (3, ""), (4, "x " * 200_000 + "a@b.org")], "id int, text string")
     got = {r.id: r for r in rows.select("id", pii.personal_data(F.col("text")).alias("s"), pii.redacted(F.col("text")).alias("t")).collect()}
