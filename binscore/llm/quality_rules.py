@@ -38,7 +38,8 @@ RULES = (
     Rule("capitals", "10 * n_upper > 4 * word_chars"),
     Rule("punctuation", "10 * n_marks > 5 * n_words"),
     Rule("word length", "word_chars < 2 * n_words OR word_chars > 15 * n_words"),
-    Rule("vocabulary", "10 * n_distinct_words < 2 * n_words AND n_words < 2000"),
+    # A fifth of the words, and beyond 2,025 words 9 times their root: vocabularies of good text grow faster.
+    Rule("vocabulary", "10 * n_distinct_words < 2 * n_words AND n_distinct_words * n_distinct_words < 81 * n_words"),
     Rule("prose", "false", "n_words >= 10 AND 100 * n_symbols <= n_words AND 10 * n_upper <= 4 * word_chars AND 10 * n_marks <= 5 * n_words"),
 )
 

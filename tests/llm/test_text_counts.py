@@ -1,5 +1,6 @@
 """Statistics, votes and scores of small texts that the tests build."""
 
+import random
 import re
 from collections import Counter
 
@@ -46,6 +47,16 @@ def test_votes_reject_junk_and_keep_prose(spark):
     assert kept == set(range(50))
 
 
+def test_word_salad_is_voted_bad_at_any_length(spark):
+    pick = random.Random(6)
+    rows = [(n, " ".join(f"w{pick.randrange(300)}" for _ in range(n))) for n in (1_999, 2_000, 20_000)]
+    rows += [(-n, " ".join(f"w{k % int(12 * n**0.5)}" for k in range(n))) for n in (2_500, 20_000)]
+    counted = spark.createDataFrame(rows, "id int, text string").select("id", text_statistics(F.col("text")).alias("s"))
+    rule = next(k for k, r in enumerate(quality_rules.RULES) if r.name == "vocabulary")
+    got = {r.id: r.vote for r in counted.select("id", quality_rules.votes("s")[rule].alias("vote")).collect()}
+    assert got == {1_999: -1, 2_000: -1, 20_000: -1, -2_500: 0, -20_000: 0}
+
+
 def test_votes_of_an_empty_corpus(spark):
     empty = spark.createDataFrame([], "votes array<int>")
     model = quality_rules.fit_votes(empty)
