@@ -78,7 +78,7 @@ def format_conversations(replies: DataFrame, branches: int = 1) -> DataFrame:
     score of their replies, the smallest leaf first among equals; ``branches`` of them
     are formatted, each as one conversation. ``loss_spans`` holds the start and end, in
     code points, of each assistant text in ``formatted``. Null roles and texts are
-    empty, null scores 0. Other columns are ignored. (tree, node) must be unique. The
+    empty, null scores 0. Other columns are ignored. (tree, node) must be unique and not null. The
     replies of one branch become one value, so a branch has to fit into a task.
     Replies are stored once in the session's shared folder, since several steps read them.
     """
@@ -143,17 +143,19 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
 
     Per conversation: conv_id, n_turns, turns_sha256 (over role, newline, text and
     newline of each turn), loss_chars and loss_sha256 (all text under the loss mask)
-    and formatted_chars.
+    and formatted_chars. Turns whose conv_id is null make up one conversation.
     """
     spark = conversations.sparkSession
     folder = job_dir(spark, "conversations")
-    format_conversations(linear_replies(conversations)).write.parquet(folder)
+    # Joins drop null keys, but not a struct that holds a null.
+    replies = linear_replies(conversations.withColumn("conv_id", F.struct("conv_id")))
+    format_conversations(replies).write.parquet(folder)
     formatted = spark.read.parquet(folder)
     turn = F.struct("at", F.concat("role", F.lit("\n"), "text", F.lit("\n")).alias("turn"), F.coalesce("loss", F.lit("")).alias("loss"))
     read = read_conversations(formatted).groupBy("tree").agg(F.count("*").alias("n_turns"), F.array_sort(F.collect_list(turn)).alias("turns"))
     loss = F.array_join("turns.loss", "")
     return read.join(formatted.select("tree", F.length("formatted").cast("long").alias("formatted_chars")), "tree").select(
-        F.col("tree").alias("conv_id"),
+        "tree.conv_id",
         "n_turns",
         F.sha2(F.array_join("turns.turn", ""), 256).alias("turns_sha256"),
         F.length(loss).cast("long").alias("loss_chars"),

@@ -32,16 +32,39 @@ def keep_good_text(spark: SparkSession, documents: DataFrame, data_dir: str) ->
     return counted.filter(~quality_rules.fails_base(counts) & (model.posterior(votes) >= 0.5)).drop(counts)
 
 
+def _numbered(spark: SparkSession, documents: DataFrame) -> tuple[DataFrame, str]:
+    """The documents, stored with a number of their own for each row, and its column's name.
+
+    A ``doc_id`` may be null or repeated, so it can't say which rows stay.
+    """
+    number, folder = f"row_{uuid.uuid4().hex}", job_dir(spark, "numbered-documents")
+    documents.withColumn(number, F.monotonically_increasing_id()).write.parquet(folder)
+    return spark.read.parquet(folder), number
+
+
 def drop_exact_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the latest of documents that are equal but for the case of A-Z."""
-    kept = exact_duplicates(documents, keep="largest").filter("kept").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").select(documents.columns)
+    """Keep the latest of documents that are equal but for the case of A-Z.
+
+    That is the one with the largest ``doc_id``; one with a null id stays only if no
+    equal one has an id. Of rows that repeat id and text, one stays.
+    """
+    rows, number = _numbered(spark, documents)
+    keys = rows.select(F.struct("doc_id", number).alias("key"), "text")
+    kept = exact_duplicates(keys, key="key", keep="largest").filter("kept").select(f"key.{number}")
+    return rows.join(kept, number, "left_semi").select(documents.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and all without words."""
-    kept = near_duplicate_groups(documents).filter("kept").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").select(documents.columns)
+    """Keep one document of each group of near duplicates, and all without words.
+
+    That is the one with the smallest ``doc_id``; null ids come last. Of rows that
+    repeat an id, one stays if they are near duplicates, else each is judged by itself.
+    """
+    rows, number = _numbered(spark, documents)
+    groups = near_duplicate_groups(rows, key=number).select(number, "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", number)
+    first = groups.join(rows.select(number, "doc_id"), number).groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select(f"first.{number}"), number, "left_semi").select(documents.columns)
 
 
 def redact_personal_data(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

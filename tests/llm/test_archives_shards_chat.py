@@ -47,6 +47,13 @@ def test_slots_over_several_buckets(spark, monkeypatch):
         assert own == list(range(len(own)))
 
 
+def test_conversations_without_an_id_are_one_conversation(spark):
+    # Turns made up for the test.
+    rows = spark.createDataFrame([(None, 0, "user", "hi"), (None, 1, "assistant", "hello"), (1, 0, "user", "yes")], "conv_id long, turn int, role string, text string")
+    got = {r.conv_id: (r.n_turns, r.loss_chars) for r in chat.conversation_digests(rows).collect()}
+    assert got == {None: (2, 5), 1: (1, 0)}
+
+
 def test_conversations_survive_control_strings(spark):
     # Made up: texts and a role that imitate the template's own marks.
     turns = [
