@@ -158,6 +158,21 @@ HISTORY_TYPES = {
     },
 }
 
+# Types of further columns of the published tables, which no roll-up reads.
+OTHER_TYPES = {
+    "bureau_balance": {"MONTHS_BALANCE": "int"},
+    "previous_application": {"NAME_CONTRACT_TYPE": "string", "AMT_ANNUITY": "double"},
+    "pos_cash_balance": {"SK_ID_PREV": "bigint", "MONTHS_BALANCE": "int", "NAME_CONTRACT_STATUS": "string"},
+    "installments_payments": {"NUM_INSTALMENT_VERSION": "double"},
+}
+
+# All declared columns of the eight published tables.
+TABLE_TYPES = {
+    "application_train": APPLICATION_TYPES,
+    "application_test": {c: t for c, t in APPLICATION_TYPES.items() if c != LABEL},
+    **{name: {**types, **OTHER_TYPES.get(name, {})} for name, types in HISTORY_TYPES.items()},
+}
+
 BUREAU_FEATURES = [
     "BUREAU_COUNT",
     "BUREAU_ACTIVE_SHARE",

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from binscore import schema as S
 from binscore.functions import sqltext as Q
@@ -14,6 +15,12 @@ from binscore.functions import sqltext as Q
 #: Published CSV files whose names differ from their tables'.
 CSV_NAMES = {"pos_cash_balance": "POS_CASH_balance"}
 
+#: Field texts that stand for a missing value in CSV files.
+NULL_TEXTS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
 
 class MissingTableError(FileNotFoundError):
     """A named input table does not exist."""
@@ -28,11 +35,23 @@ def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{base_dir.rstrip('/')}/{file}.{fmt}"
 
 
-def _load(spark: SparkSession, path: str, fmt: str) -> DataFrame | None:
-    """The table at ``path``, CSV columns as text; None if there is nothing."""
-    reader = spark.read.option("header", True).option("escape", '"') if fmt == "csv" else spark.read
+def _has_line_breaks_in_fields(spark: SparkSession, path: str) -> bool:
+    """Whether a line holds an odd number of quotes, so that a quoted field may go on below it."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def load_raw(spark: SparkSession, path: str, fmt: str) -> DataFrame | None:
+    """The table at ``path``, CSV columns as text; None if there is nothing.
+
+    Only CSV files whose fields hold line breaks are read whole; others are split
+    among tasks.
+    """
     try:
-        return reader.format(fmt).load(path)
+        if fmt != "csv":
+            return spark.read.format(fmt).load(path)
+        whole = _has_line_breaks_in_fields(spark, path)
+        return spark.read.csv(path, header=True, escape='"', multiLine=whole)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return None
@@ -47,7 +66,7 @@ def _clean(name: str, type_name: str, fmt: str) -> str:
     """
     c = Q.ident(name)
     if fmt == "csv":
-        c = f"CASE WHEN {c} NOT IN ('', 'NA', 'NaN', 'nan') THEN {c} END"
+        c = f"CASE WHEN {c} NOT IN ({', '.join(map(Q.string, NULL_TEXTS))}) THEN {c} END"
         if type_name in ("int", "long", "bigint"):
             c = f"CAST({c} AS DECIMAL(38, 6))"
     c = f"CAST({c} AS {type_name.upper()})"
@@ -75,7 +94,7 @@ def read_columns(
     that is not listed in ``optional``.
     """
     for fmt in [fmt] if fmt else ["parquet", "csv"]:
-        raw = _load(spark, table_path(base_dir, name, fmt), fmt)
+        raw = load_raw(spark, table_path(base_dir, name, fmt), fmt)
         if raw is not None:
             break
     else:
