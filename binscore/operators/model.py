@@ -5,9 +5,7 @@ intercept, is
 
     sum(s * logloss) / sum(s) + l2 / (2 n) * ||w||^2
 
-which is MLlib's weighted objective with ``regParam = l2 / n`` and no
-standardisation of the penalty. MLlib solves it with L-BFGS over a tree
-aggregation of gradients, so each iteration is one distributed pass.
+Models with few inputs are fitted by Newton's method (:mod:`binscore.operators.newton`).
 """
 
 from __future__ import annotations
@@ -15,13 +13,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from binscore import schema as S
 from binscore.functions.columns import sigmoid
+from binscore.operators.newton import Fit, fit_side_by_side
 
 LOG_EPS = 1e-12
 
@@ -61,8 +58,30 @@ class LinearModel:
         )
 
 
-class NotConvergedError(RuntimeError):
-    """The optimiser stopped at its limit of iterations."""
+def _solved(fit: Fit, features: Sequence[str]) -> LinearModel:
+    return LinearModel(list(features), [float(w) for w in fit.coef], fit.intercept, fit.loss_history)
+
+
+def fit_penalties(
+    df: DataFrame,
+    features: Sequence[str],
+    penalties: Sequence[float],
+    label: str = S.LABEL,
+    weight: str | None = None,
+    n_rows: int | None = None,
+    max_passes: int = 50,
+) -> list[LinearModel]:
+    """Fit the weighted logistic regression once for each L2 penalty, in the same passes.
+
+    ``df`` should be persisted by the caller. Raises
+    :class:`~binscore.operators.newton.NotConvergedError` when a gradient stays large.
+    """
+    n = df.count() if n_rows is None else n_rows
+    inputs = F.array(*[F.col(f).cast("double") for f in features]) if features else F.array().cast("array<double>")
+    rows = df.select(inputs.alias("__x"), label, *([weight] if weight else []))
+    fits = [Fit("__x", len(features), l2, n, weight) for l2 in penalties]
+    fit_side_by_side(rows, fits, label, max_passes)
+    return [_solved(fit, features) for fit in fits]
 
 
 def fit_logistic(
@@ -72,35 +91,10 @@ def fit_logistic(
     weight: str | None = None,
     l2: float = 1e-3,
     n_rows: int | None = None,
-    max_iter: int = 1000,
-    tol: float = 1e-10,
+    max_passes: int = 50,
 ) -> LinearModel:
-    """Fit the weighted L2 logistic regression on the rows of ``df``.
-
-    ``df`` should be persisted by the caller: every iteration reads it. Raises
-    :class:`NotConvergedError` when ``max_iter`` iterations were not enough.
-    """
-    if n_rows is None:
-        n_rows = df.count()
-    assembled = VectorAssembler(inputCols=list(features), outputCol="__features").transform(df)
-    lr = LogisticRegression(
-        featuresCol="__features",
-        labelCol=label,
-        regParam=float(l2) / max(n_rows, 1),
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        maxIter=max_iter,
-        tol=tol,
-        family="binomial",
-    )
-    if weight is not None:
-        lr.setWeightCol(weight)
-    model = lr.fit(assembled.select("__features", F.col(label).cast("double").alias(label), *([weight] if weight else [])))
-    history = list(model.summary.objectiveHistory) if model.hasSummary else []
-    if len(history) > max_iter:
-        raise NotConvergedError(f"the fit had not converged after {max_iter} iterations; the last loss is {history[-1]}")
-    return LinearModel(list(features), [float(x) for x in model.coefficients], float(model.intercept), history)
+    """Fit the weighted L2 logistic regression on the rows of ``df``; see :func:`fit_penalties`."""
+    return fit_penalties(df, features, [l2], label, weight, n_rows, max_passes)[0]
 
 
 def logistic_loss(

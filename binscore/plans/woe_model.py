@@ -2,7 +2,7 @@
 
 Fitting touches the rows a fixed number of times whatever the number of
 features: edges (two passes), bin counts (one), moments (one), class counts
-(one) and one pass per optimiser iteration over the persisted encoded table.
+(one) and about eight passes of both fits together over the persisted encoded table.
 Everything returned to the driver is features x bins in size.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from binscore import schema as S
 from binscore.operators import diagnostics as D
 from binscore.operators.metrics import binary_metrics, psi_table
-from binscore.operators.model import LinearModel, fit_logistic
+from binscore.operators.model import LinearModel, fit_penalties
 from binscore.operators.preprocess import standardized_columns, weight_column
 from binscore.operators.split import validation_flag, validation_thresholds
 from binscore.operators.woe import WoeFit, fit_woe, select_features, woe_columns
@@ -99,9 +99,8 @@ def fit_encoding(
 def fit_models(run: WoeModelRun, l2_a: float = 1e-3, l2_b: float | None = 1.0) -> WoeModelRun:
     std = run.standardized().where(~F.col(SPLIT_COL)).persist(StorageLevel.MEMORY_AND_DISK)
     run.persisted.append(std)
-    run.model_a = fit_logistic(std, run.kept, S.LABEL, WEIGHT_COL, l2_a, run.n_train)
-    if l2_b is not None:
-        run.model_b = fit_logistic(std, run.kept, S.LABEL, WEIGHT_COL, l2_b, run.n_train)
+    penalties = [l2_a] if l2_b is None else [l2_a, l2_b]
+    run.model_a, run.model_b = [*fit_penalties(std, run.kept, penalties, S.LABEL, WEIGHT_COL, run.n_train), None][:2]
     return run
 
 

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from binscore.functions.bins import lookup_sql
-from binscore.operators.model import NotConvergedError, fit_logistic
+from binscore.operators.model import fit_logistic
+from binscore.operators.newton import NotConvergedError
 from binscore.operators.ordered import order_statistics, running_totals
 
 
@@ -36,5 +37,5 @@ def test_lookup_of_many_levels(spark):
 def test_a_fit_that_stops_early_is_an_error(spark):
     rows = spark.range(200).selectExpr("CAST(id % 2 AS DOUBLE) AS TARGET", "id / 200D + id % 2 AS a", "(id * 37 % 50) / 50D AS b")
     with pytest.raises(NotConvergedError):
-        fit_logistic(rows, ["a", "b"], max_iter=1)
+        fit_logistic(rows, ["a", "b"], max_passes=1)
     assert fit_logistic(rows, ["a", "b"]).coef[0] > 0
