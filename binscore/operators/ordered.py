@@ -14,8 +14,10 @@ Instead:
    aggregation, so a value held by a third of all rows is one row;
 4. a running total is the bucket's offset (from the small table of bucket
    totals) plus a running sum inside the bucket, a window partitioned by
-   bucket; an exact order statistic counts rows per bucket and then shuffles
-   and sorts only the buckets that hold the wanted ranks.
+   bucket.
+
+Exact order statistics narrow the intervals that hold the wanted ranks, pass by pass,
+until what is left to sort fits into a task.
 
 At small sizes everything is one bucket and the plan is a plain window per
 column; at large sizes the work spreads over up to ``MAX_BUCKETS`` buckets.
@@ -25,6 +27,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -39,6 +42,10 @@ DEFAULT_ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 2048
 
 
+# Parts into which one pass cuts an interval of values.
+PARTS = 64
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL (group keys may be NULL)."""
     renamed = right.select(
@@ -188,6 +195,114 @@ def running_totals(
     )
 
 
+@dataclass
+class _Wanted:
+    """Ranks wanted inside one closed interval of a column's values.
+
+    ``below`` has, per set of rows, how many of its values lie below the interval;
+    ``ranks`` are (set, zero-based rank) pairs.
+    """
+
+    column: str
+    lo: float
+    hi: float
+    below: dict[str, int]
+    ranks: set[tuple[str, int]]
+
+
+def _narrowed(long: DataFrame, wanted: list[_Wanted], sets: Sequence[str]) -> list[tuple[_Wanted, int]]:
+    """Cut each interval into parts and keep those that hold wanted ranks, with their rows.
+
+    One pass over the rows; at most ``len(wanted) * (PARTS + 2)`` rows reach the driver.
+    The ends of an interval are parts of their own, so that infinite or far values can't
+    keep it wide, and each part shrinks to the values that it holds.
+    """
+    table = long.sparkSession.createDataFrame([(w.column, i, w.lo, w.hi) for i, w in enumerate(wanted)], "feature string, at int, lo double, hi double")
+    part = F.when(F.col("value") == F.col("lo"), 0).when(F.col("value") == F.col("hi"), PARTS + 1).otherwise(F.coalesce(F.width_bucket("value", "lo", "hi", F.lit(PARTS)), F.lit(1)))
+    # At most two ranks per position, column and set: a proven bound, so broadcast.
+    inside = long.join(F.broadcast(table), "feature").where("value >= lo AND value <= hi")
+    counts = inside.groupBy("at", part.alias("part")).agg(
+        F.min("value").alias("lo"), F.max("value").alias("hi"), F.count("*").alias("n"), *[F.sum(f"__in_{s}").alias(s) for s in sets]
+    )
+    found: dict[int, list] = {}
+    for row in counts.collect():
+        found.setdefault(row["at"], []).append(row)
+    out = []
+    for i, w in enumerate(wanted):
+        below = dict(w.below)
+        for row in sorted(found.get(i, []), key=lambda r: r["lo"]):
+            held = {(s, r) for s, r in w.ranks if below[s] <= r < below[s] + row[s]}
+            if held:
+                out.append((_Wanted(w.column, row["lo"], row["hi"], dict(below), held), row["n"]))
+            for s in sets:
+                below[s] += row[s]
+    return out
+
+
+def order_statistics_by_set(
+    df: DataFrame,
+    cols: Sequence[str],
+    positions: Sequence[tuple[int, int]],
+    sets: Mapping[str, Column],
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+) -> dict[str, dict[str, list[float]]]:
+    """Exact quantiles as by :func:`order_statistics`, for each of several sets of rows.
+
+    ``sets`` gives each set's condition; sets may overlap, and all are served by the same
+    passes over the rows. Intervals of values that hold a wanted rank are cut again and
+    again until each has ``rows_per_bucket`` rows or a single value; only what lies in
+    them is then sorted, each interval in a task of its own.
+    """
+    names = list(sets)
+    flags = [F.coalesce(sets[s], F.lit(False)).cast("int").alias(f"__in_{s}") for s in names]
+    entries = [F.struct(F.lit(c).alias("feature"), _plain(c).alias("value")) for c in cols]
+    long = df.select(*flags, F.inline(F.array(*entries))).where(F.col("value").isNotNull())
+    ends = df.select(*flags, *[_plain(c).alias(f"v{i}") for i, c in enumerate(cols)]).agg(
+        *[F.min(f"v{i}").alias(f"lo{i}") for i in range(len(cols))],
+        *[F.max(f"v{i}").alias(f"hi{i}") for i in range(len(cols))],
+        *[F.count(F.when(F.col(f"__in_{s}") == 1, F.col(f"v{i}"))).alias(f"n{i}_{k}") for i in range(len(cols)) for k, s in enumerate(names)],
+        *[F.count(f"v{i}").alias(f"n{i}") for i in range(len(cols))],
+    ).collect()[0]
+
+    # The neighbouring ranks of each position and the share of the way between them.
+    between: dict[tuple[str, str], list[tuple[int, int, float]]] = {}
+    large, small = [], []
+    for i, c in enumerate(cols):
+        for k, s in enumerate(names):
+            n = ends[f"n{i}_{k}"]
+            steps = [(*divmod((n - 1) * q, of), of) for q, of in positions] if n else []
+            between[c, s] = [(lo, lo + (rem > 0), rem / of) for lo, rem, of in steps]
+        ranks = {(s, r) for s in names for lo, hi, _ in between[c, s] for r in (lo, hi)}
+        if ranks:
+            whole = _Wanted(c, ends[f"lo{i}"], ends[f"hi{i}"], dict.fromkeys(names, 0), ranks)
+            (small if ends[f"n{i}"] <= rows_per_bucket else large).append(whole)
+    value_at: dict[tuple[str, str, int], float] = {}
+    while large:
+        parts, large = _narrowed(long, large, names), []
+        for w, n in parts:
+            if w.lo == w.hi:
+                value_at.update({(w.column, s, r): w.lo for s, r in w.ranks})
+            else:
+                (small if n <= rows_per_bucket else large).append(w)
+    if small:
+        value_at.update(_values_at(long, small, names))
+    return {s: {c: [a + share * (b - a) if share else a for lo, hi, share in between[c, s] for a, b in [(value_at[c, s, lo], value_at[c, s, hi])]] for c in cols} for s in names}
+
+
+def _values_at(long: DataFrame, wanted: list[_Wanted], sets: Sequence[str]) -> dict[tuple[str, str, int], float]:
+    """The values at the wanted ranks, from the sorted distinct values of each interval."""
+    spark = long.sparkSession
+    intervals = spark.createDataFrame([(w.column, i, w.lo, w.hi) for i, w in enumerate(wanted)], "feature string, at int, lo double, hi double")
+    ranks = spark.createDataFrame([(i, s, r - w.below[s]) for i, w in enumerate(wanted) for s, r in sorted(w.ranks)], "at int, set string, rank long")
+    inside = long.join(F.broadcast(intervals), "feature").where("value >= lo AND value <= hi")
+    distinct = inside.groupBy("at", "value").agg(*[F.sum(f"__in_{s}").alias(s) for s in sets])
+    upto = Window.partitionBy("at").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = distinct.select("*", *[F.sum(s).over(upto).alias(f"__upto_{s}") for s in sets])
+    ends = running.select("at", "value", F.inline(F.array(*[F.struct(F.lit(s).alias("set"), F.col(s).alias("n"), F.col(f"__upto_{s}").alias("end")) for s in sets])))
+    hits = ends.join(F.broadcast(ranks), ["at", "set"]).where("rank >= end - n AND rank < end").select("at", "set", "rank", "value").collect()
+    return {(wanted[h["at"]].column, h["set"], h["rank"] + wanted[h["at"]].below[h["set"]]): h["value"] for h in hits}
+
+
 def order_statistics(
     df: DataFrame,
     cols: Sequence[str],
@@ -202,78 +317,7 @@ def order_statistics(
     position uses integer division, so it is exact. Columns without values
     map to an empty list.
     """
-    counts = value_counts(df, cols)
-    nb = bucket_count(counts, rows_per_bucket)
-    long, ms = bucketed_values(df, cols, n_buckets=nb)
-    # Ranks wanted per column: (position index, side, rank, frac).
-    wanted: dict[str, list[tuple[int, int, int, float]]] = {}
-    for c in cols:
-        n = counts[c]
-        if n == 0:
-            continue
-        rows = []
-        for q, (i, k) in enumerate(positions):
-            lo, rem = divmod((n - 1) * i, k)
-            rows.append((q, 0, lo, rem / k))
-            rows.append((q, 1, lo + 1 if rem else lo, rem / k))
-        wanted[c] = rows
-    if not wanted:
-        return {c: [] for c in cols}
-    if nb == 1:
-        located = {(c, 0): [(q, side, r, frac) for q, side, r, frac in rows] for c, rows in wanted.items()}
-    else:
-        # At most columns x MAX_BUCKETS rows.
-        totals = long.groupBy("feature", "bucket").agg(F.count("*").alias("n")).collect()
-        per: dict[str, list[tuple[int, int]]] = {}
-        for r in totals:
-            per.setdefault(r["feature"], []).append((r["bucket"], int(r["n"])))
-        located = {}
-        for c, rows in wanted.items():
-            off, spans = 0, []
-            for b, n in sorted(per.get(c, [])):
-                spans.append((b, off, off + n))
-                off += n
-            for q, side, r, frac in rows:
-                for b, start, end in spans:
-                    if start <= r < end:
-                        located.setdefault((c, b), []).append((q, side, r - start, frac))
-                        break
-    spark = df.sparkSession
-    # At most columns x 2 x len(positions) rows: a proven bound, so broadcast.
-    targets = spark.createDataFrame(
-        sorted({(c, b, r) for (c, b), rows in located.items() for _, _, r, _ in rows}),
-        "feature string, bucket int, rank long",
-    )
-    inside = Window.partitionBy("feature", "bucket").orderBy("value").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    if nb > 1:
-        held = targets.select("feature", "bucket").distinct()
-        long = long.join(F.broadcast(held), ["feature", "bucket"], "left_semi")
-    spans = (
-        _distinct(long, ms, ["feature", "bucket", "value"])
-        .select("feature", "bucket", "value", "n", F.sum("n").over(inside).alias("end"))
-        .select("feature", "bucket", "value", (F.col("end") - F.col("n")).alias("start"), "end")
-    )
-    hits = (
-        spans.join(F.broadcast(targets), ["feature", "bucket"])
-        .where((F.col("rank") >= F.col("start")) & (F.col("rank") < F.col("end")))
-        .select("feature", "bucket", "rank", "value")
-        .collect()
-    )
-    value_at = {(h["feature"], h["bucket"], h["rank"]): h["value"] for h in hits}
-    picked: dict[tuple[str, int, int], float] = {}
-    fracs: dict[tuple[str, int], float] = {}
-    for (c, b), rows in located.items():
-        for q, side, r, frac in rows:
-            fracs[(c, q)] = frac
-            picked[(c, q, side)] = value_at[(c, b, r)]
-    out: dict[str, list[float]] = {c: [] for c in cols}
-    for c in wanted:
-        for q in range(len(positions)):
-            a, b = picked[(c, q, 0)], picked[(c, q, 1)]
-            out[c].append(a + fracs[(c, q)] * (b - a))
-    return out
+    return order_statistics_by_set(df, cols, positions, {"all": F.lit(True)}, rows_per_bucket)["all"]
 
 
 def quantile_positions(n_quantiles: int) -> list[tuple[int, int]]:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from binscore.functions.bins import lookup_sql
 from binscore.operators.model import fit_logistic
 from binscore.operators.newton import NotConvergedError
-from binscore.operators.ordered import order_statistics, running_totals
+from binscore.operators import ordered
+from binscore.operators.ordered import order_statistics, order_statistics_by_set, running_totals
 
 
 @pytest.fixture(scope="module")
@@ -39,3 +40,30 @@ def test_a_fit_that_stops_early_is_an_error(spark):
     with pytest.raises(NotConvergedError):
         fit_logistic(rows, ["a", "b"], max_passes=1)
     assert fit_logistic(rows, ["a", "b"]).coef[0] > 0
+
+
+def test_quantiles_of_far_and_infinite_values_and_of_several_sets(spark):
+    xs = [float("-inf"), -1e300, -0.0, 0.0, 1e-300, 2e-300, *[5.0] * 40, 6.0, 7.0, 1e17, 1e17 + 16, float("inf")]
+    rows = spark.createDataFrame([(x, i) for i, x in enumerate(xs)], "x double, i int")
+    sets = {"even": F.col("i") % 2 == 0, "late": F.col("i") > 40, "no_row": F.lit(None).cast("boolean")}
+    every_rank = {"even": range(0, len(xs), 2), "late": range(41, len(xs)), "no_row": []}
+    for limit in (1, 7, 1000):
+        for name, members in every_rank.items():
+            n = len(members)
+            got = order_statistics_by_set(rows, ["x"], [(r, n - 1) for r in range(n)], sets, limit)[name]["x"] if n else order_statistics_by_set(rows, ["x"], [(1, 2)], sets, limit)[name]["x"]
+            assert got == [xs[i] for i in members]
+
+
+def test_only_small_intervals_are_sorted(spark, monkeypatch):
+    sorted_rows = []
+
+    def counted(long, wanted, sets, values_at=ordered._values_at):
+        sorted_rows.extend(long.where((F.col("feature") == w.column) & F.col("value").between(w.lo, w.hi)).count() for w in wanted)
+        return values_at(long, wanted, sets)
+
+    monkeypatch.setattr(ordered, "_values_at", counted)
+    skewed = spark.range(5000).selectExpr("exp(id / 100D) AS x", "IF(id % 3 = 0, 1D, id) AS y")
+    got = order_statistics(skewed, ["x", "y"], [(i, 10) for i in range(11)], rows_per_bucket=20)
+    assert sorted_rows and max(sorted_rows) <= 20
+    monkeypatch.undo()
+    assert got == order_statistics(skewed, ["x", "y"], [(i, 10) for i in range(11)])
