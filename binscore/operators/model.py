@@ -10,6 +10,7 @@ Models with few inputs are fitted by Newton's method (:mod:`binscore.operators.n
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -144,3 +145,28 @@ def destandardize(model: LinearModel, moments: dict[str, tuple[float, float]]) -
     coef = [w / moments[f][1] for f, w in zip(model.features, model.coef)]
     shift = sum(w * moments[f][0] / moments[f][1] for f, w in zip(model.features, model.coef))
     return LinearModel(model.features, coef, model.intercept - shift, model.loss_history)
+
+
+def calibration_shift(rows: DataFrame, logit: str, label: str = S.LABEL, tolerance: float = 1e-12) -> float:
+    """The constant to add to every logit so that the mean probability is the share of bads.
+
+    Newton steps inside a bracket that halves when a step leaves it, each over one
+    aggregation of the rows. Raises :class:`ValueError` unless both classes occur.
+    """
+    counts = rows.agg(F.count("*").alias("n"), F.sum(F.col(label).cast("long")).alias("bad"), F.min(logit).alias("lo"), F.max(logit).alias("hi")).collect()[0]
+    if not counts["bad"] or counts["bad"] == counts["n"]:
+        raise ValueError("calibration needs rows of both classes")
+    rate = counts["bad"] / counts["n"]
+    middle = math.log(rate / (1 - rate))
+    lo, hi = middle - counts["hi"] - 1, middle - counts["lo"] + 1
+    shift = min(max(0.0, lo), hi)
+    for _ in range(100):
+        p = 1 / (1 + F.exp(-(F.col(logit) + F.lit(shift))))
+        at = rows.agg(F.avg(p).alias("mean"), F.avg(p * (1 - p)).alias("slope")).collect()[0]
+        gap = at["mean"] - rate
+        if abs(gap) <= tolerance:
+            break
+        lo, hi = (lo, shift) if gap > 0 else (shift, hi)
+        onward = shift - gap / at["slope"] if at["slope"] else math.inf
+        shift = onward if lo < onward < hi else (lo + hi) / 2
+    return shift

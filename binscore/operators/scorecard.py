@@ -12,12 +12,13 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from binscore.functions import sqltext as Q
 from binscore.functions.bins import lookup_sql
+from binscore.operators.metrics import psi_band
 from binscore.operators.model import LinearModel
 from binscore.operators.woe import WoeFit
 
@@ -175,3 +176,71 @@ def reason_rows(df: DataFrame, card: Scorecard, key: str, n: int = 3) -> DataFra
         F.col("r.feature").alias("feature"),
         F.col("r.points").alias("points"),
     )
+
+
+def score_bands(
+    scored: DataFrame,
+    score: str = "score",
+    probability: str = "probability",
+    label: str = "TARGET",
+    limits: Sequence[float] = (520, 560, 600, 640),
+) -> DataFrame:
+    """Per score band with rows: predicted and observed defaults, and what a cut-off there accepts.
+
+    A limit belongs to the band above it. ``accepted_share`` and ``accepted_bad_rate`` are
+    of all rows in this and higher bands. Rows without a score are left out.
+    """
+    text = [f"{x:g}" for x in limits]
+    names = [f"<{text[0]}", *[f"{a}-{b}" for a, b in zip(text, text[1:])], f"{text[-1]}+"]
+    band = F.expr(Q.count_below(Q.ident(score), list(limits), strict=False))
+    rows = (
+        scored.where(F.col(score).isNotNull())
+        .groupBy(band.alias("band"))
+        .agg(F.count("*").alias("n"), F.sum(F.col(label).cast("long")).alias("n_bad"), F.avg(probability).alias("predicted"))
+        .orderBy("band")
+        .collect()
+    )
+    total, out = sum(r["n"] for r in rows), []
+    for i, r in enumerate(rows):
+        n, bad = sum(x["n"] for x in rows[i:]), sum(x["n_bad"] for x in rows[i:])
+        out.append((names[r["band"]], r["n"], r["n_bad"], r["n_bad"] / r["n"], r["predicted"], n / total, bad / n))
+    return scored.sparkSession.createDataFrame(
+        out, "band string, n bigint, n_bad bigint, observed_rate double, predicted_rate double, accepted_share double, accepted_bad_rate double"
+    )
+
+
+def contribution_shift(card: Scorecard, fitted: WoeFit, new: DataFrame) -> DataFrame:
+    """How far each feature moves the scores of ``new`` rows against those ``fitted`` on.
+
+    Points are means over all rows of a side, so that the shifts add up to the difference
+    in mean raw score. The population stability index is over the fitted bins, 'Missing'
+    included, and one more bin for all values that no fitted row had; a share of 0 counts
+    as 0.0001. The fitted side is known from the bins' counts, so only ``new`` is read.
+    Without new rows, their columns are null.
+    """
+    spark = new.sparkSession
+    bins = [(r["feature"], r["bin"], r["n"], card.points[r["feature"]][r["bin"]]) for r in fitted.rows if r["feature"] in card.points]
+    known = spark.createDataFrame(bins, "feature string, bin string, n_fitted long, points double")
+    entries = [F.struct(F.lit(f).alias("feature"), fitted.label(f).alias("bin")) for f in card.features]
+    counts = new.select(F.inline(F.array(*entries))).groupBy("feature", "bin").agg(F.count("*").alias("n_new"))
+    # All unseen values of a feature make one bin: its name is null.
+    met = (
+        known.join(counts, ["feature", "bin"], "full")
+        .groupBy("feature", F.when(F.col("n_fitted").isNotNull(), F.col("bin")).alias("bin"))
+        .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_fitted", "n_new", "points")])
+    )
+    whole = Window.partitionBy("feature")
+    shares = {side: F.try_divide(F.col(f"n_{side}").cast("double"), F.sum(f"n_{side}").over(whole).cast("double")) for side in ("fitted", "new")}
+    shared = met.select("feature", "points", *[share.alias(side) for side, share in shares.items()])
+    e, a = (F.when(F.col(side) == 0, F.lit(1e-4)).otherwise(F.col(side)) for side in ("fitted", "new"))
+    by_feature = shared.groupBy("feature").agg(
+        F.sum(F.col("fitted") * F.col("points")).alias("mean_points_train"),
+        F.sum(F.col("new") * F.col("points")).alias("mean_points_new"),
+        F.sum((a - e) * F.ln(a / e)).alias("psi"),
+    )
+    order = spark.createDataFrame([(f, i) for i, f in enumerate(card.features)], "feature string, position int")
+    return (
+        order.join(by_feature, "feature", "left")
+        .orderBy("position")
+        .select("feature", "mean_points_train", "mean_points_new", (F.col("mean_points_new") - F.col("mean_points_train")).alias("points_shift"), "psi", psi_band(F.col("psi")).alias("band"))
+    )

@@ -78,3 +78,25 @@ def stratified_split(
     """``df`` with a boolean ``is_validation`` column."""
     th = validation_thresholds(df, seed, share, key, label)
     return df.withColumn("is_validation", validation_flag(th, seed, key, label))
+
+
+def stratified_folds(
+    df: DataFrame, n_folds: int = 5, seed: int = 42, key: str = S.KEY, label: str = S.LABEL, prefix_digits: int = 4
+) -> DataFrame:
+    """``df`` with an int column ``fold`` from 1 to ``n_folds``, each class dealt out evenly.
+
+    Rows are ranked within their class by the hash of :func:`split_hash`; the rank modulo
+    ``n_folds`` gives the fold. A bucket of hashes is sorted by itself and starts at the
+    number of rows in lower buckets, so that no task ranks a whole class. Rows without a
+    label belong to no class and are left out.
+    """
+    hashed = df.where(F.col(label).isNotNull()).withColumn("__hash", split_hash(key, seed))
+    hashed = hashed.withColumn("__bucket", F.substring("__hash", 1, prefix_digits))
+    lower = Window.partitionBy(label).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    counts = hashed.groupBy(label, "__bucket").agg(F.count("*").alias("__n"))
+    # At most 16^prefix_digits rows a class: a proven bound, so broadcast.
+    starts = F.broadcast(counts.select(label, "__bucket", F.coalesce(F.sum("__n").over(lower), F.lit(0)).alias("__start")))
+    place = F.row_number().over(Window.partitionBy(label, "__bucket").orderBy("__hash"))
+    rank = F.col("__start") + F.col("__place") - 1
+    ranked = hashed.withColumn("__place", place).join(starts, [label, "__bucket"])
+    return ranked.select(*df.columns, (rank % n_folds + 1).cast("int").alias("fold"))

@@ -24,7 +24,13 @@ from pyspark.sql import types as T
 
 from binscore import schema as S
 from binscore.functions.bins import bin_label, label_sql, lookup_sql
-from binscore.operators.ordered import DEFAULT_ROWS_PER_BUCKET, order_statistics, quantile_positions, value_counts
+from binscore.operators.ordered import (
+    DEFAULT_ROWS_PER_BUCKET,
+    order_statistics,
+    order_statistics_by_set,
+    quantile_positions,
+    value_counts,
+)
 
 EPSILON = 0.5
 INF = float("inf")
@@ -124,6 +130,13 @@ class WoeFit:
     def feature_cuts(self, feature: str) -> list[float] | None:
         return self.cuts.get(feature) if feature in self.cuts else None
 
+    def moments(self, feature: str) -> tuple[float, float]:
+        """Mean and population deviation (1 if it is 0) of the WoE over the fitted rows."""
+        bins = [(r["n"], r["woe"]) for r in self.rows if r["feature"] == feature]
+        total = sum(n for n, _ in bins) or 1
+        mean = math.fsum(n * w for n, w in bins) / total
+        return mean, math.sqrt(math.fsum(n * (w - mean) ** 2 for n, w in bins) / total) or 1.0
+
     def label(self, feature: str) -> Column:
         """The bin label of ``feature``."""
         return bin_label(feature, self.feature_cuts(feature))
@@ -183,9 +196,9 @@ def bin_counts(
     )
 
 
-def woe_from_counts(counts: DataFrame, epsilon: float = EPSILON) -> DataFrame:
-    """Add good, woe and iv_contrib to per-bin counts (small input)."""
-    per_feature = Window.partitionBy("feature")
+def woe_from_counts(counts: DataFrame, epsilon: float = EPSILON, group: Sequence[str] = ()) -> DataFrame:
+    """Add good, woe and iv_contrib to per-bin counts (small input), by ``group`` if given."""
+    per_feature = Window.partitionBy(*group, "feature")
     good = F.col("n") - F.col("bad")
     k = F.count(F.lit(1)).over(per_feature)
     total_bad = F.sum("bad").over(per_feature)
@@ -194,6 +207,7 @@ def woe_from_counts(counts: DataFrame, epsilon: float = EPSILON) -> DataFrame:
     dg = (good + eps) / (total_good + eps * k)
     db = (F.col("bad") + eps) / (total_bad + eps * k)
     return counts.select(
+        *group,
         "feature",
         "bin",
         "n",
@@ -229,9 +243,13 @@ def fit_woe(
         cuts = quantile_cuts(df, numeric, n_bins, rows_per_bucket)
     cuts = {f: cuts[f] for f in numeric}
     counts = woe_from_counts(bin_counts(df, cuts, categorical, label), epsilon)
+    return _fitted([r.asDict() for r in counts.collect()], cuts, categorical)
+
+
+def _fitted(counted: list[dict], cuts: dict[str, list[float]], categorical: Sequence[str]) -> WoeFit:
+    """The fit with these bins, in candidate order and with their bounds."""
     rows = []
-    for r in counts.collect():
-        d = r.asDict()
+    for d in counted:
         if d["feature"] in cuts:
             d["lower"], d["upper"] = _bounds(cuts[d["feature"]], d["bin"])
         else:
@@ -248,6 +266,50 @@ def fit_woe(
     return WoeFit(cuts=cuts, categorical=list(categorical), rows=rows)
 
 
+def fit_woe_by_fold(
+    df: DataFrame,
+    numeric: Sequence[str],
+    categorical: Sequence[str],
+    n_folds: int,
+    label: str = S.LABEL,
+    fold: str = "fold",
+    n_bins: int = 10,
+    epsilon: float = EPSILON,
+) -> dict[int, WoeFit]:
+    """The fit of :func:`fit_woe` without each fold's rows, and at 0 that with all rows.
+
+    All fits share two passes over the rows. Bins are counted by fold, once for each
+    different list of cuts that a feature gets, and added up for each fit.
+    """
+    models = range(n_folds + 1)
+    sets = {str(m): (F.col(fold) != m) for m in models}
+    edges = order_statistics_by_set(df, list(numeric), quantile_positions(n_bins), sets)
+    cuts = {m: {f: cuts_from_edges(edges[str(m)][f]) for f in numeric} for m in models}
+    binnings = {f: sorted({tuple(cuts[m][f]) for m in models}) for f in numeric}
+    entries = [
+        F.struct(F.lit(f).alias("feature"), F.lit(i).alias("binning"), bin_label(f, list(own)).alias("bin"))
+        for f in numeric
+        for i, own in enumerate(binnings[f])
+    ] + [F.struct(F.lit(f).alias("feature"), F.lit(0).alias("binning"), bin_label(f, None).alias("bin")) for f in categorical]
+    counts = (
+        df.select(F.col(fold).alias("fold"), F.col(label).cast("long").alias("__y"), F.inline(F.array(*entries)))
+        .groupBy("feature", "binning", "bin", "fold")
+        .agg(F.count("*").alias("n"), F.sum("__y").alias("bad"))
+    )
+    used = [(m, f, binnings[f].index(tuple(cuts[m][f]))) for m in models for f in numeric] + [(m, f, 0) for m in models for f in categorical]
+    wanted = F.broadcast(df.sparkSession.createDataFrame(used, "model int, feature string, binning int"))
+    summed = (
+        counts.join(wanted, ["feature", "binning"])
+        .where("fold != model")
+        .groupBy("model", "feature", "bin")
+        .agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+    )
+    rows: dict[int, list[dict]] = {m: [] for m in models}
+    for r in woe_from_counts(summed, epsilon, ["model"]).collect():
+        rows[r["model"]].append({c: r[c] for c in ("feature", "bin", "n", "bad", "good", "woe", "iv_contrib")})
+    return {m: _fitted(rows[m], cuts[m], categorical) for m in models}
+
+
 def iv_strength_label(iv: Column) -> Column:
     """Predictive strength from Information Value."""
     return (
