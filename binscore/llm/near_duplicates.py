@@ -28,6 +28,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from binscore.llm import textblocks as B
+from binscore.llm.bitfilter import BitFilter
 from binscore.llm.components import connected_components
 from binscore.session import job_dir
 
@@ -180,13 +181,17 @@ def _compare_cells(threshold: float):
     return run
 
 
-def _cells(nodes: DataFrame) -> DataFrame:
+def _cells(nodes: DataFrame, folder: str) -> DataFrame:
     """(node, cell, low, high, left): where each text is to be compared.
 
-    ``nodes`` has node, n_shingles and bands.
+    ``nodes`` has node, n_shingles and bands. Few keys have several texts, so the others
+    are left out before texts meet their leaders.
     """
-    keys = nodes.select("node", "n_shingles", F.explode("bands").alias("key"))
-    leaders = keys.groupBy("key").agg(F.min("node").alias("cell"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    single = nodes.select("node", F.explode("bands").alias("key"))
+    single.groupBy("key").agg(F.min("node").alias("cell"), F.count("*").alias("n")).filter("n > 1").drop("n").write.parquet(f"{folder}/leaders")
+    leaders = nodes.sparkSession.read.parquet(f"{folder}/leaders")
+    shared = BitFilter(leaders, F.col("key"))
+    keys = nodes.select("node", "n_shingles", F.explode(shared.among("bands")).alias("key"))
     members = keys.join(leaders, "key").groupBy("cell", "node").agg(F.first("n_shingles").alias("n_shingles"))
     sizes = members.groupBy("cell").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
@@ -207,7 +212,8 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     smallest key reachable over links, and ``kept`` marks the one document of each
     group that has this key. Links join texts whose sets have a Jaccard similarity of
     at least ``threshold``. Null or wordless texts have no shingles and no links. Keys
-    are integers; each row of a repeated key gets a row. Other columns are ignored.
+    are integers; each row of a repeated key gets a row. Rows with a null key are compared
+    with nothing and kept. Other columns are ignored.
     Intermediate tables lie in the session's shared folder.
     """
     spark = documents.sparkSession
@@ -218,15 +224,17 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
 
     classes = profiles.filter("n_shingles > 0").groupBy("set_key").agg(F.min("node").alias("class_id"))
     named = profiles.join(classes, "set_key", "left").withColumn("class_id", F.coalesce("class_id", "node"))
-    _cells(named.filter("n_shingles > 0 AND node = class_id")).write.parquet(f"{shared}/cells")
+    _cells(named.filter("n_shingles > 0 AND node = class_id"), shared).write.parquet(f"{shared}/cells")
     cells = spark.read.parquet(f"{shared}/cells")
 
-    members = cells.join(source, "node").select("cell", "low", "high", "left", "node", F.col("text").cast("binary").alias("text"))
+    # Most texts are in no cell: they are left out before the others are sent to theirs.
+    compared = source.where(BitFilter(cells, F.xxhash64("node")).may_hold(F.xxhash64("node")))
+    members = cells.join(compared, "node").select("cell", "low", "high", "left", "node", F.col("text").cast("binary").alias("text"))
     parts = members.repartition("cell", "low", "high").sortWithinPartitions("cell", "low", "high")
     links = parts.mapInArrow(_compare_cells(threshold), "a long, b long")
     groups = connected_components(links, f"{shared}/components")
 
     component = F.coalesce("component_id", "class_id")
     return named.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left").select(
-        F.col("node").alias(key), "n_shingles", "class_id", component.alias("component_id"), (component == F.col("node")).alias("kept")
+        F.col("node").alias(key), "n_shingles", "class_id", component.alias("component_id"), F.coalesce(component == F.col("node"), F.lit(True)).alias("kept")
     )

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from binscore.llm import bpe, exact_duplicates, near_duplicates, packing, pii, quality_model, quality_rules, sharding, warc
+from binscore.llm import bpe, class_model, exact_duplicates, near_duplicates, packing, pii, quality_model, quality_rules, sharding, warc
 from binscore.llm.statistics import text_statistics
 from binscore.session import job_dir
 
@@ -103,3 +103,15 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread all documents over 16 equal shards by key, and say where a 17th would put them."""
     placed = sharding.shard_documents(_read(spark, data_dir, "documents"), [1.0] * 16, [1.0] * 17)
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document by a class-based language model of nine tenths of all documents.
+
+    Documents whose ``crc32(doc_id) mod 10`` is 0 are held out: the model doesn't see them.
+    """
+    held_out = F.expr("coalesce(crc32(CAST(CAST(doc_id AS STRING) AS BINARY)) % 10 = 0, false)")
+    documents = _read(spark, data_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    model = class_model.fit_class_model(documents.where("NOT held_out"))
+    scored = model.score(documents, ["doc_id", "held_out"])
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
