@@ -61,8 +61,8 @@ def _pack(lengths: np.ndarray, capacity: int, step: int, seen: int) -> tuple[np.
 def _pieces(vocabulary, separator: int, capacity: int):
     """For mapInArrow over (key, text): the packed pieces of all documents."""
 
-    def cut(keys: np.ndarray, ids: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
-        for key, a, b in zip(keys.tolist(), ends[:-1].tolist(), ends[1:].tolist()):
+    def cut(keys: list[int | None], ids: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int | None, int, int, int, int]]:
+        for key, a, b in zip(keys, ends[:-1].tolist(), ends[1:].tolist()):
             own = np.append(ids[a:b], separator).astype("<u4")
             start, stop = 0, len(own) % capacity or capacity
             for piece in range(-(-len(own) // capacity)):
@@ -70,15 +70,15 @@ def _pieces(vocabulary, separator: int, capacity: int):
                 start, stop = stop, stop + capacity
 
     def packed(rows: list[tuple], seen: int) -> tuple[pa.RecordBatch, int]:
-        columns = np.array(rows, dtype=np.int64).reshape(-1, 5).T
-        bins, offsets, fill, seen = _pack(columns[3], capacity, 0, seen)
+        columns = [pa.array(c, pa.int64()) for c in zip(*rows)]  # keys may be null
+        bins, offsets, fill, seen = _pack(columns[3].to_numpy(), capacity, 0, seen)
         names = ["key", "piece", "start", "length", "ids_crc32", "bin", "offset", "fill"]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, bins, offsets, fill)], names=names), seen
+        return pa.RecordBatch.from_arrays([*columns, *map(pa.array, (bins, offsets, fill))], names=names), seen
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, rows, seen = vocabulary.coder(), [], 0
         for batch in batches:
-            keys = batch.column(0).to_numpy(zero_copy_only=False)
+            keys = batch.column(0).to_pylist()
             for row, data, offsets in text_blocks(batch.column(1)):
                 ids, ends, _, _ = coder.encode_block(data, offsets)
                 rows += cut(keys[row : row + len(ends) - 1], ids, ends)
@@ -111,7 +111,7 @@ def pack_documents(documents: DataFrame, ranks_path: str, capacity: int = 2048,
     a null or empty text is the separator alone. One longer than ``capacity`` is cut
     so that all pieces but the first are full. ``ids_crc32`` is over the ids as little-
     endian unsigned 32-bit numbers. Sequences are filled without gaps from offset 0.
-    Keys are integers; rows that repeat a key are packed each. Other columns are
+    Keys are integers; rows with a null or repeated key are packed each. Other columns are
     ignored. Intermediate tables lie in the session's shared folder.
     """
     spark = documents.sparkSession
