@@ -12,7 +12,6 @@ say where pieces begin. Pieces are merged by rank, through a cache.
 from __future__ import annotations
 
 import base64
-import unicodedata
 import uuid
 from functools import lru_cache
 
@@ -61,13 +60,20 @@ _AFTER, _BEGINS = _automaton()
 _STRETCH = 256
 
 
+def _matching(pattern: str) -> np.ndarray:
+    """The code points that tiktoken's regular expressions match by ``pattern``."""
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    single_bytes = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
+    found = single_bytes.decode_bytes(single_bytes.encode_ordinary(every))
+    return np.frombuffer(found.decode().encode("utf-32-le"), dtype=np.uint32)
+
+
 @lru_cache(maxsize=1)
 def _classes() -> np.ndarray:
-    """LETTER, NUMBER, BLANK or OTHER for every code point."""
-    kinds = {"L": LETTER, "N": NUMBER}
-    table = np.array([kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)], dtype=np.uint8)
-    # The Unicode property White_Space.
-    table[[*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]] = BLANK
+    """LETTER, NUMBER, BLANK or OTHER for every code point, as the installed tiktoken has them."""
+    table = np.full(0x110000, OTHER, dtype=np.uint8)
+    for pattern, kind in ((r"\p{L}", LETTER), (r"\p{N}", NUMBER), (r"\s", BLANK)):
+        table[_matching(pattern)] = kind
     return table
 
 

@@ -39,6 +39,14 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, ranks_path, librar
         assert "".join(pieces) == text and [i for p in pieces for i in library.encode_ordinary(p)] == r.ids
 
 
+def test_every_kind_of_character_splits_as_in_the_library(spark, ranks_path, library):
+    points = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000][::5]
+    texts = ["".join(f"{c}'s" for c in points[i : i + 1000]) for i in range(0, len(points), 1000)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    got = rows.select("id", ByteLevelBpe(spark, ranks_path).encode_ids(F.col("text")).alias("ids")).collect()
+    assert all(r.ids == library.encode_ordinary(texts[r.id]) for r in got)
+
+
 def test_best_fit_never_overfills():
     lengths = np.random.default_rng(3).integers(1, 101, 2000)
     bins, offsets = best_fit(lengths, 100)
