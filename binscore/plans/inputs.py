@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from binscore.operators.features import application_features
 from binscore.operators.history import applicant_feature_table, history_features
-from binscore.sources.tables import read_or_build, scan_applications, scan_history
+from binscore.sources.tables import read_or_build, scan_applications, scan_history, table_path
 
 HISTORY_TABLES = [
     "bureau",
@@ -41,8 +41,9 @@ def history_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_history(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """The history features stored at ``path``; built from the tables when absent."""
-    return read_or_build(spark, path, lambda: history_table(spark, data_dir))
+    """The history features stored below ``path``; built anew when a history table changed."""
+    sources = [table_path(data_dir, name, fmt) for name in HISTORY_TABLES for fmt in ("parquet", "csv")]
+    return read_or_build(spark, path, lambda: history_table(spark, data_dir), sources)
 
 
 def applicant_table(

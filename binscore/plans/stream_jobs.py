@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from binscore.operators.scorecard import load_scorecard, save_scorecard
 from binscore.plans import fixed_scorecard as FX
 from binscore.session import job_dir
 from binscore.sources.tables import table_path
@@ -28,9 +29,16 @@ def installment_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def score_applications_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores and reasons appended for each application_test row as it arrives."""
+def score_applications_stream(spark: SparkSession, data_dir: str, card_dir: str | None = None) -> DataFrame:
+    """Scores and reasons appended for each application_test row as it arrives.
+
+    ``card_dir`` holds the scorecard to use. Without it the six-feature scorecard is
+    fitted and stored first.
+    """
     base = job_dir(spark, "score_applications_stream")
-    fm = FX.fixed_model(spark, data_dir)
-    score_stream(spark, table_path(data_dir, "application_test"), fm.card, f"{base}/scores", f"{base}/checkpoint")
+    if card_dir is None:
+        card_dir = f"{base}/scorecard"
+        save_scorecard(FX.fixed_model(spark, data_dir).card, spark, card_dir)
+    card = load_scorecard(spark, card_dir)
+    score_stream(spark, table_path(data_dir, "application_test"), card, f"{base}/scores", f"{base}/checkpoint")
     return scored_table(spark, f"{base}/scores")

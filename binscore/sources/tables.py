@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -131,15 +132,37 @@ def write_table(df: DataFrame, path: str) -> str:
     return path
 
 
-def read_or_build(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Read the stored table at ``path``; when absent, build and store it first.
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A text that changes when a file below ``paths`` is added, removed or written anew.
 
-    There is no staleness check: delete the stored copy to force a rebuild.
+    Only names, sizes and times are read, in one job; absent paths count as empty.
     """
+    parts = []
+    for path in paths:
+        try:
+            files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+                raise
+            continue
+        parts.append(files.select("path", "modificationTime", "length"))
+    if not parts:
+        return "none"
+    seen = reduce(DataFrame.unionByName, parts).agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("path", "modificationTime", "length")).alias("h")).collect()[0]
+    return f"{seen['n']}-{(seen['h'] or 0) & (1 << 64) - 1:016x}"
+
+
+def read_or_build(spark: SparkSession, path: str, build: Callable[[], DataFrame], sources: Sequence[str]) -> DataFrame:
+    """The table that ``build`` makes from the files ``sources``, stored below ``path``.
+
+    It is built once for each state of the sources: while they don't change, the stored
+    copy is read. Copies of earlier states stay in folders of their own.
+    """
+    folder = f"{path}/{fingerprint(spark, sources)}"
     try:
-        return spark.read.parquet(path)
+        return spark.read.parquet(folder)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+        if not any(text in str(exc) for text in ("PATH_NOT_FOUND", "Path does not exist", "UNABLE_TO_INFER_SCHEMA")):
             raise
-    write_table(build(), path)
-    return spark.read.parquet(path)
+    write_table(build(), folder)
+    return spark.read.parquet(folder)

@@ -28,9 +28,11 @@ def file_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream the Parquet files at ``path`` (a file or a folder of files),
-    reading ``columns`` by name with the types the files declare."""
+    reading ``columns`` by name with the types the files declare. NaN becomes NULL, as
+    in batch reads."""
     batch = spark.read.parquet(path)
     schema = batch.select(*columns).schema
+    kept = [F.nanvl(f.name, F.lit(None).cast(f.dataType)).alias(f.name) if f.dataType.typeName() in ("double", "float") else F.col(f.name) for f in schema]
     reader: DataStreamReader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -39,8 +41,8 @@ def file_stream(
     if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
         # A table stored as one file: stream its folder, keeping only that file.
         folder = path.rstrip("/").rsplit("/", 1)[0] or "/"
-        return reader.option("pathGlobFilter", name).parquet(folder).select(*columns)
-    return reader.parquet(path).select(*columns)
+        return reader.option("pathGlobFilter", name).parquet(folder).select(*kept)
+    return reader.parquet(path).select(*kept)
 
 
 def run_keyed_rollup(

@@ -4,7 +4,7 @@ import pytest
 
 from binscore.plans.binning_jobs import quantile_edges, quantile_edges_approx
 from binscore.plans.history_jobs import history_features_build
-from binscore.sources.tables import MissingColumnError, MissingTableError, read_columns, scan_applications, table_path
+from binscore.sources.tables import MissingColumnError, MissingTableError, read_columns, read_or_build, scan_applications, table_path
 
 HISTORY = ["bureau", "bureau_balance", "previous_application", "pos_cash_balance", "credit_card_balance", "installments_payments"]
 
@@ -43,3 +43,19 @@ def test_approximate_edges_are_exact_on_a_small_table(spark, data_root):
     exact, approx = ({r.feature: r.cuts for r in job(spark, f"{data_root}/sf0.001").collect()} for job in (quantile_edges, quantile_edges_approx))
     assert exact.keys() == approx.keys()
     assert all(approx[f] == pytest.approx(exact[f]) for f in exact)
+
+
+def test_a_stored_table_is_built_anew_only_when_its_sources_change(spark, tmp_path):
+    source, stored, built = str(tmp_path / "in.parquet"), str(tmp_path / "out"), []
+
+    def result():
+        def build():
+            built.append(1)
+            return spark.read.parquet(source).selectExpr("sum(id) AS total")
+
+        return read_or_build(spark, stored, build, [source, str(tmp_path / "absent.csv")]).collect()[0].total
+
+    spark.range(4).write.parquet(source)
+    assert [result(), result(), len(built)] == [6, 6, 1]
+    spark.range(10, 11).write.mode("append").parquet(source)
+    assert [result(), result(), len(built)] == [16, 16, 2]
