@@ -62,7 +62,7 @@ _STRETCH = 256
 
 def _matching(pattern: str) -> np.ndarray:
     """The code points that tiktoken's regular expressions match by ``pattern``."""
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    every = np.r_[0:0xD800, 0xE000:0x110000].astype("<u4").tobytes().decode("utf-32-le")
     single_bytes = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
     found = single_bytes.decode_bytes(single_bytes.encode_ordinary(every))
     return np.frombuffer(found.decode().encode("utf-32-le"), dtype=np.uint32)
