@@ -34,6 +34,8 @@ def _unescaped_role(role: Column) -> Column:
 
 #: Pointers followed in a row before a round is stored; each round reaches HOPS + 1 times as far.
 HOPS = 3
+#: From paths this long on, their length is held against the number of replies.
+COUNTED_REACH = 64
 
 
 def reply_paths(replies: DataFrame) -> DataFrame:
@@ -42,10 +44,12 @@ def reply_paths(replies: DataFrame) -> DataFrame:
     ``replies`` has tree, node and parent (null for a root); ``up`` counts the steps
     from the leaf. Each round joins paths and pointers to the pointers several times,
     so a path of n replies takes log4(n) rounds. Rounds are stored in the session's
-    shared folder. A reply whose parent is missing counts as a root.
+    shared folder. A reply whose parent is missing counts as a root. Replies that answer
+    each other in a circle have no root: that raises a :class:`ValueError`.
     """
     spark = replies.sparkSession
     folder = job_dir(spark, "reply-paths")
+    longest = None
 
     def stored(table: DataFrame, name: str) -> DataFrame:
         table.write.parquet(f"{folder}/{name}")
@@ -59,6 +63,10 @@ def reply_paths(replies: DataFrame) -> DataFrame:
     steps = stored(leaves.select("tree", F.col("node").alias("start"), F.col("node").alias("tip"), F.lit(0).alias("up"), F.lit(True).alias("path")).unionByName(pointers), "reach-1")
     paths, reach = steps.filter("path"), 1
     while not (pointers := steps.filter("NOT path")).isEmpty():
+        if reach >= COUNTED_REACH:
+            longest = longest or replies.count()
+            if reach >= longest:
+                raise ValueError("replies answer each other in a circle")
         ahead = paths.unionByName(pointers).withColumnRenamed("tip", "tip0")
         for hop in range(1, HOPS + 1):
             onward = pointers.select("tree", F.col("start").alias(f"tip{hop - 1}"), F.col("tip").alias(f"tip{hop}"))

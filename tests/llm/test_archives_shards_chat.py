@@ -4,6 +4,7 @@ import base64
 import hashlib
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from binscore.llm import chat, sharding, warc
@@ -79,3 +80,10 @@ def test_the_best_branch_of_a_tree_is_formatted(spark):
     (start, end), = best[0].loss_spans
     assert best[0].formatted[start:end] == "good"
     assert {r.leaf for r in chat.format_conversations(table, branches=5).collect()} == {2, 4}
+
+
+def test_replies_in_a_circle_are_an_error(spark):
+    replies = spark.createDataFrame([(1, 1, 3), (1, 2, 1), (1, 3, 2), (2, 1, None), (2, 2, 1)], "tree int, node int, parent int")
+    with pytest.raises(ValueError, match="circle"):
+        chat.reply_paths(replies)
+    assert chat.reply_paths(replies.where("tree = 2")).count() == 2
