@@ -11,8 +11,6 @@ from binscore import schema as S
 from binscore.functions import sqltext as Q
 from binscore.sources.tables import NULL_TEXTS, MissingTableError, load_raw, read_columns, table_path, write_table
 
-PROFILE_SCHEMA = "table_name string, column_name string, data_type string, n_rows bigint, n_null bigint, n_distinct bigint"
-
 
 def content_types(raw: DataFrame, columns: list[str]) -> dict[str, str]:
     """The narrowest of bigint, double and string that holds all texts of each column.
