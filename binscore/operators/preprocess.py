@@ -58,17 +58,6 @@ def one_hot_levels(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return levels.select("feature", "level", (F.row_number().over(w) - 1).cast("int").alias("slot"))
 
 
-def one_hot_columns(levels: dict[str, list[str]]) -> tuple[list[Column], list[str]]:
-    """0/1 indicator columns per training level; an unseen level is all zeros."""
-    cols, names = [], []
-    for feature, lv in levels.items():
-        for i, level in enumerate(lv):
-            name = f"{feature}__{i}"
-            cols.append(F.when(F.col(feature) == F.lit(level), 1.0).otherwise(0.0).alias(name))
-            names.append(name)
-    return cols, names
-
-
 def moments_table(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``feature, mean, std``: training mean and population deviation, with a
     zero deviation replaced by 1."""

@@ -12,7 +12,8 @@ from binscore import schema as S
 from binscore.operators import diagnostics as D
 from binscore.operators import preprocess as P
 from binscore.operators.metrics import binary_metrics
-from binscore.operators.model import LinearModel, destandardize, fit_logistic
+from binscore.operators.model import LinearModel, destandardize
+from binscore.operators.one_hot import fit_one_hot
 from binscore.operators.woe import ranked_iv
 from binscore.plans import woe_model as WM
 from binscore.plans.inputs import applicant_table, application_table
@@ -58,61 +59,40 @@ def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- baseline: impute, scale, one-hot, balanced logistic regression ---------
 
 
-def baseline_fit(spark: SparkSession, data_dir: str, l2: float = 1.0):
-    """Fit the baseline model; returns (model, design frame with split flag)."""
+def baseline_predictions(spark: SparkSession, data_dir: str, l2: float = 1.0) -> DataFrame:
+    """Fit the baseline model on the training part and score every applicant.
+
+    Returns the key, label, split flag and ``probability``; the fitted level tables are
+    stored in the session's shared folder.
+    """
     table = WM.with_split(application_table(spark, data_dir, "train")).persist(StorageLevel.MEMORY_AND_DISK)
     train = table.where(~F.col(WM.SPLIT_COL))
     medians = _collect_map(P.median_table(train, S.BASELINE_NUMERIC), "feature", "median")
     modes = _collect_map(P.mode_table(train, S.CATEGORICAL), "feature", "mode")
-    filled = table.select(
-        S.KEY,
-        S.LABEL,
-        WM.SPLIT_COL,
-        *P.fill_columns(medians, S.BASELINE_NUMERIC),
-        *P.fill_columns(modes, S.CATEGORICAL),
-    )
+    keep = [S.KEY, S.LABEL, WM.SPLIT_COL]
+    filled = table.select(*keep, *P.fill_columns(medians, S.BASELINE_NUMERIC), *P.fill_columns(modes, S.CATEGORICAL))
     ftrain = filled.where(~F.col(WM.SPLIT_COL))
-    levels: dict[str, list[str]] = {c: [] for c in S.CATEGORICAL}
-    for r in P.one_hot_levels(ftrain, S.CATEGORICAL).orderBy("feature", "slot").collect():
-        levels[r["feature"]].append(r["level"])
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(F.col(S.LABEL).cast("long")).alias("bad")]
-    for i, c in enumerate(S.BASELINE_NUMERIC):
-        aggs += [F.avg(F.col(c).cast("double")).alias(f"m{i}"), F.stddev_pop(F.col(c).cast("double")).alias(f"s{i}")]
-    row = ftrain.agg(*aggs).collect()[0]
-    moments = {
-        c: (float(row[f"m{i}"]), float(row[f"s{i}"]) if row[f"s{i}"] else 1.0)
-        for i, c in enumerate(S.BASELINE_NUMERIC)
-    }
-    n, bad = int(row["n"]), int(row["bad"])
-    weights = {1: n / (2.0 * bad), 0: n / (2.0 * (n - bad))}
-    hot_cols, hot_names = P.one_hot_columns(levels)
+    moments = {r["feature"]: (r["mean"], r["std"]) for r in P.moments_table(ftrain, S.BASELINE_NUMERIC).collect()}
+    weights = _collect_map(P.balanced_weights(ftrain), S.LABEL, "weight")
     design = filled.select(
-        S.KEY,
-        S.LABEL,
-        WM.SPLIT_COL,
-        P.weight_column(weights).alias(WM.WEIGHT_COL),
-        *P.standardized_columns(moments, S.BASELINE_NUMERIC),
-        *hot_cols,
+        *keep, P.weight_column(weights).alias(WM.WEIGHT_COL), *P.standardized_columns(moments, S.BASELINE_NUMERIC), *S.CATEGORICAL
+    )
+    model = fit_one_hot(
+        design.where(~F.col(WM.SPLIT_COL)), S.BASELINE_NUMERIC, S.CATEGORICAL, job_dir(spark, "baseline_model"), S.LABEL, WM.WEIGHT_COL, l2
     )
-    features = list(S.BASELINE_NUMERIC) + hot_names
-    dtrain = design.where(~F.col(WM.SPLIT_COL)).persist(StorageLevel.MEMORY_AND_DISK)
-    model = fit_logistic(dtrain, features, S.LABEL, WM.WEIGHT_COL, l2, n)
-    dtrain.unpersist()
     table.unpersist()
-    return model, design
+    return model.score(design).select(*keep, "probability")
 
 
 def baseline_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline default probability of every validation applicant."""
-    model, design = baseline_fit(spark, data_dir)
-    return design.where(F.col(WM.SPLIT_COL)).select(S.KEY, S.LABEL, model.probability().alias("probability"))
+    return baseline_predictions(spark, data_dir).where(F.col(WM.SPLIT_COL)).select(S.KEY, S.LABEL, "probability")
 
 
 def baseline_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and validation AUC of the baseline model."""
-    model, design = baseline_fit(spark, data_dir)
-    pred = WM.materialized(design.select(WM.SPLIT_COL, S.LABEL, model.probability().alias("p")))
-    m = binary_metrics(pred, "p", S.LABEL, group_cols=[WM.SPLIT_COL]).collect()
+    pred = WM.materialized(baseline_predictions(spark, data_dir))
+    m = binary_metrics(pred, "probability", S.LABEL, group_cols=[WM.SPLIT_COL]).collect()
     pred.unpersist()
     by = {r[WM.SPLIT_COL]: r["auc"] for r in m}
     return spark.createDataFrame([(by.get(False), by.get(True))], "train_auc double, val_auc double")
