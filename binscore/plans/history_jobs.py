@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from binscore import schema as S
 from binscore.operators import history as H
+from binscore.operators.arrears import loan_arrears
 from binscore.operators.audit import checked_rows, clean_rows, fault_counts, faulty_rows
 from binscore.operators.profile import missing_share as missing_share_op
 from binscore.plans.inputs import HISTORY_TABLES, applicant_table, history_table
 from binscore.session import job_dir, shared_dir
-from binscore.sources.tables import scan_history, table_path, write_table
+from binscore.sources.tables import read_columns, scan_history, table_path, write_table
 
 log = logging.getLogger(__name__)
 
@@ -59,6 +60,11 @@ def installment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.installment_rollup(scan_history(spark, data_dir, "installments_payments"))
 
 
+def loan_arrears_at_application(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was overdue on each earlier loan on the day of the new application, and since when."""
+    return loan_arrears(read_columns(spark, data_dir, "installments_payments", S.TABLE_TYPES["installments_payments"]))
+
+
 def stored_table_path(spark: SparkSession, name: str, data_dir: str) -> str:
     """Fixed location of a stored table built from ``data_dir``."""
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]

@@ -36,6 +36,7 @@ JOBS = {
     "pos_cash_rollup": HJ.pos_cash_rollup,
     "credit_card_rollup": HJ.credit_card_rollup,
     "installment_rollup": HJ.installment_rollup,
+    "loan_arrears_at_application": HJ.loan_arrears_at_application,
     "history_features_build": HJ.history_features_build,
     "missing_share": HJ.missing_share,
     "history_tables_audit": HJ.history_tables_audit,
