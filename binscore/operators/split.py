@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from binscore import schema as S
+from binscore.operators.ordered import order_statistics
 
 
 def split_hash(key: str = S.KEY, seed: int = 42) -> Column:
@@ -100,3 +101,20 @@ def stratified_folds(
     rank = F.col("__start") + F.col("__place") - 1
     ranked = hashed.withColumn("__place", place).join(starts, [label, "__bucket"])
     return ranked.select(*df.columns, (rank % n_folds + 1).cast("int").alias("fold"))
+
+
+def key_periods(df: DataFrame, n_periods: int = 5, key: str = S.KEY) -> DataFrame:
+    """``df`` with an int column ``fold`` from 1 to ``n_periods``: equal parts in key order.
+
+    Of n rows, that of rank r (from 0) is in part ``floor(n_periods * r / n) + 1``. Only the
+    keys at which parts begin are looked up, so that nothing is sorted as a whole. Keys must
+    be below 2^53.
+    """
+    n = df.where(F.col(key).isNotNull()).count()
+    first_ranks = [-(-n * k // n_periods) for k in range(1, n_periods)]
+    wanted = [(rank, max(n - 1, 1)) for rank in first_ranks if rank < n]
+    starts = order_statistics(df, [key], wanted)[key] if wanted else []
+    part = F.lit(1)
+    for start in starts:
+        part = part + (F.col(key) >= F.lit(int(start))).cast("int")
+    return df.where(F.col(key).isNotNull()).withColumn("fold", part.cast("int"))

@@ -15,8 +15,10 @@ applying it compiles into literal column expressions.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -275,14 +277,18 @@ def fit_woe_by_fold(
     fold: str = "fold",
     n_bins: int = 10,
     epsilon: float = EPSILON,
+    models: Sequence[int] | None = None,
+    learns_from: Callable[[Any, Any], Any] = operator.ne,
 ) -> dict[int, WoeFit]:
     """The fit of :func:`fit_woe` without each fold's rows, and at 0 that with all rows.
 
-    All fits share two passes over the rows. Bins are counted by fold, once for each
-    different list of cuts that a feature gets, and added up for each fit.
+    Others than these ``models`` may be asked for; ``learns_from(fold, model)`` then says
+    which folds count for which. All fits share two passes over the rows. Bins are counted
+    by fold, once for each different list of cuts that a feature gets, and added up for
+    each fit.
     """
-    models = range(n_folds + 1)
-    sets = {str(m): (F.col(fold) != m) for m in models}
+    models = range(n_folds + 1) if models is None else models
+    sets = {str(m): learns_from(F.col(fold), m) for m in models}
     edges = order_statistics_by_set(df, list(numeric), quantile_positions(n_bins), sets)
     cuts = {m: {f: cuts_from_edges(edges[str(m)][f]) for f in numeric} for m in models}
     binnings = {f: sorted({tuple(cuts[m][f]) for m in models}) for f in numeric}
@@ -300,7 +306,7 @@ def fit_woe_by_fold(
     wanted = F.broadcast(df.sparkSession.createDataFrame(used, "model int, feature string, binning int"))
     summed = (
         counts.join(wanted, ["feature", "binning"])
-        .where("fold != model")
+        .where(learns_from(F.col("fold"), F.col("model")))
         .groupBy("model", "feature", "bin")
         .agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     )

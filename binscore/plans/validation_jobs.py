@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +17,12 @@ from binscore import schema as S
 from binscore.functions import sqltext as Q
 from binscore.functions.bins import lookup_sql
 from binscore.functions.columns import sigmoid
-from binscore.operators.metrics import binary_metrics
+from binscore.operators.metrics import binary_metrics, psi_table
 from binscore.operators.model import LinearModel, calibration_shift, destandardize
 from binscore.operators.newton import Fit, fit_side_by_side
+from binscore.operators.preprocess import weight_column
 from binscore.operators.scorecard import build_scorecard, contribution_shift, save_scorecard, score_bands, score_scaling
-from binscore.operators.split import stratified_folds
+from binscore.operators.split import key_periods, stratified_folds
 from binscore.operators.woe import WoeFit, fit_woe_by_fold, select_features
 from binscore.plans.inputs import applicant_table, stored_history
 from binscore.plans.model_jobs import full_encoding
@@ -51,32 +54,44 @@ def _inputs_sql(fit: WoeFit, kept: Sequence[str]) -> str:
 
 
 def fold_models(
-    folded: DataFrame, numeric: Sequence[str], categorical: Sequence[str], threshold: float, n_folds: int, l2: float = 1e-3
+    folded: DataFrame,
+    numeric: Sequence[str],
+    categorical: Sequence[str],
+    threshold: float,
+    n_folds: int,
+    l2: float = 1e-3,
+    models: Sequence[int] | None = None,
+    learns_from: Callable[[Any, Any], Any] = operator.ne,
 ) -> tuple[dict[int, FoldModel], DataFrame]:
     """A WoE logistic model without each fold and one with all rows (at 0), fitted side by side.
 
+    ``models`` and ``learns_from`` ask for others, as in
+    :func:`~binscore.operators.woe.fit_woe_by_fold`. Where the rows to learn from have one
+    class only, all coefficients are 0.
+
     ``folded`` has the candidates, label and fold. The second result has fold, label and
     each model's logit ``z<model>`` of every row.
     """
-    fits = fit_woe_by_fold(folded, numeric, categorical, n_folds)
+    fits = fit_woe_by_fold(folded, numeric, categorical, n_folds, models=models, learns_from=learns_from)
     kept = {m: select_features(fit, threshold) for m, fit in fits.items()}
     classes = {r["fold"]: (r["n"], r["bad"]) for r in folded.groupBy("fold").agg(F.count("*").alias("n"), F.sum(F.col(S.LABEL).cast("long")).alias("bad")).collect()}
     columns, problems = [], {}
     for m, fit in fits.items():
-        n, bad = (sum(c[i] for fold, c in classes.items() if fold != m) for i in (0, 1))
-        weight = f"CASE WHEN fold = {m} THEN 0D WHEN {S.LABEL} = 1 THEN {Q.double(n / (2 * max(bad, 1)))} ELSE {Q.double(n / (2 * max(n - bad, 1)))} END"
-        columns += [f"{_inputs_sql(fit, kept[m])} AS x{m}", f"{weight} AS w{m}"]
+        n, bad = (sum(c[i] for fold, c in classes.items() if learns_from(fold, m)) for i in (0, 1))
+        balanced = {1: n / (2 * bad), 0: n / (2 * (n - bad))} if 0 < bad < n else {1: 0.0, 0: 0.0}
+        weight = F.when(learns_from(F.col("fold"), F.lit(m)), weight_column(balanced)).otherwise(0.0)
+        columns += [F.expr(_inputs_sql(fit, kept[m])).alias(f"x{m}"), weight.alias(f"w{m}")]
         problems[m] = Fit(f"x{m}", len(kept[m]), l2, n, f"w{m}")
-    encoded = folded.selectExpr("fold", S.LABEL, *columns).persist(StorageLevel.MEMORY_AND_DISK)
+    encoded = folded.select("fold", S.LABEL, *columns).persist(StorageLevel.MEMORY_AND_DISK)
     fit_side_by_side(encoded, list(problems.values()), S.LABEL)
-    models = {m: FoldModel(fits[m], kept[m], p.n_rows, LinearModel(kept[m], [float(w) for w in p.coef], p.intercept, p.loss_history)) for m, p in problems.items()}
+    fitted = {m: FoldModel(fits[m], kept[m], p.n_rows, LinearModel(kept[m], [float(w) for w in p.coef], p.intercept, p.loss_history)) for m, p in problems.items()}
     logits = []
-    for m, fitted in models.items():
-        coef = f"CAST(array({', '.join(map(Q.double, fitted.model.coef))}) AS ARRAY<DOUBLE>)"
-        logits.append(f"aggregate(zip_with(x{m}, {coef}, (x, w) -> x * w), {Q.double(fitted.model.intercept)}, (z, t) -> z + t) AS z{m}")
+    for m, own in fitted.items():
+        coef = f"CAST(array({', '.join(map(Q.double, own.model.coef))}) AS ARRAY<DOUBLE>)"
+        logits.append(f"aggregate(zip_with(x{m}, {coef}, (x, w) -> x * w), {Q.double(own.model.intercept)}, (z, t) -> z + t) AS z{m}")
     scored = materialized(encoded.selectExpr("fold", S.LABEL, *logits))
     encoded.unpersist()
-    return models, scored
+    return fitted, scored
 
 
 def cross_validation(
@@ -109,6 +124,44 @@ def scorecard_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_validation(applicant_table(spark, data_dir, "train"), S.FULL_NUMERIC_CANDIDATES, S.FULL_CATEGORICAL_CANDIDATES)
 
 
+def out_of_time(
+    table: DataFrame, numeric: Sequence[str], categorical: Sequence[str], threshold: float = 0.01, n_periods: int = 5
+) -> DataFrame:
+    """How well models learnt from all earlier periods do in each period from the second on.
+
+    Applicants count as having applied in the order of their keys. AUC and KS are null
+    where the earlier periods or the tested one hold one class only; the stability index is
+    null in the first case.
+    """
+    spark = table.sparkSession
+    dated = key_periods(table, n_periods).persist(StorageLevel.MEMORY_AND_DISK)
+    models, scored = fold_models(dated, numeric, categorical, threshold, n_periods, models=range(2, n_periods + 1), learns_from=operator.lt)
+    own = F.coalesce(*[F.when(F.col("fold") == m, F.col(f"z{m}")) for m in models])
+    tested = scored.where(F.col("fold") > 1).select("fold", S.LABEL, sigmoid(own).alias("p"))
+    metrics = {r["fold"]: r for r in binary_metrics(tested, "p", S.LABEL, ["fold"], strict=False).collect()}
+    rows = []
+    for m, r in sorted(metrics.items()):
+        earlier = [(b["n"], b["bad"]) for b in models[m].fit.rows if b["feature"] == models[m].fit.candidates[0]]
+        n, bad = (sum(c) for c in zip(*earlier))
+        auc, ks, psi = r["auc"], r["ks"], None
+        if 0 < bad < n:
+            p = scored.select("fold", sigmoid(F.col(f"z{m}")).alias("p"))
+            psi = psi_table(p.where(F.col("fold") < m), p.where(F.col("fold") == m), ["p"]).collect()[0]["psi"]
+        else:
+            auc = ks = None
+        rows.append((m, n, r["n"], len(models[m].kept), r["n_bad"] / r["n"], auc, ks, psi))
+    scored.unpersist()
+    dated.unpersist()
+    return spark.createDataFrame(
+        rows, "period int, n_train bigint, n_validation bigint, n_kept int, observed_rate double, val_auc double, val_ks double, psi double"
+    )
+
+
+def out_of_time_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the full model on applicants who came later than those it learnt from."""
+    return out_of_time(applicant_table(spark, data_dir, "train"), S.FULL_NUMERIC_CANDIDATES, S.FULL_CATEGORICAL_CANDIDATES)
+
+
 def calibrated_score_bands(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predicted and observed defaults of validation applicants per band of calibrated scores.
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from binscore.operators.model import calibration_shift, fit_logistic
 from binscore.operators.preprocess import standardized_columns, weight_column
 from binscore.operators.scorecard import build_scorecard, contribution_shift, score_bands
-from binscore.operators.split import stratified_folds
+from binscore.operators.split import key_periods, stratified_folds
 from binscore.operators.woe import fit_woe, fit_woe_by_fold, select_features, woe_columns
-from binscore.plans.validation_jobs import cross_validation, fold_models
+from binscore.plans.validation_jobs import cross_validation, fold_models, out_of_time
 
 
 @pytest.fixture(scope="module")
@@ -94,3 +94,27 @@ def test_shifts_add_up_to_the_difference_in_mean_score(spark, applicants):
     psi = sum((a - e) * math.log(a / e) for e, a in ((e or 1e-4, a or 1e-4) for e, a in [*known.values(), unseen]))
     assert got[1].psi == pytest.approx(psi) and got[1].band == "needs review"
     assert [r.points_shift for r in contribution_shift(card, fit, new.limit(0)).collect()] == [None] * 3
+
+
+def test_periods_follow_key_order(spark):
+    for n in (0, 1, 3, 7, 50):
+        rows = key_periods(spark.range(n).selectExpr("1000 - id * 3 AS SK_ID_CURR")).orderBy("SK_ID_CURR").collect()
+        assert [r.fold for r in rows] == [5 * rank // n + 1 for rank in range(n)]
+
+
+def test_later_applicants_never_change_an_earlier_period(applicants):
+    before = out_of_time(applicants, ["amount", "grade"], ["kind"], 0.001).collect()
+    assert [(r.period, r.n_train, r.n_validation) for r in before] == [(m, 120 * (m - 1), 120) for m in range(2, 6)]
+    assert all(0 < r.val_auc < 1 and r.psi >= 0 for r in before)
+    late = F.col("SK_ID_CURR") >= 360
+    changed = applicants.withColumn("amount", F.when(late, 1e6).otherwise(F.col("amount"))).withColumn("TARGET", F.when(late, 1).otherwise(F.col("TARGET")))
+    after = out_of_time(changed, ["amount", "grade"], ["kind"], 0.001).collect()
+    for a, b in zip(before[:2], after[:2]):
+        assert tuple(a) == pytest.approx(tuple(b))
+    assert (after[2].val_auc, after[2].observed_rate) == (None, 1.0) and after[2].psi is not None
+
+
+def test_periods_without_defaults_before_them_have_no_metrics(applicants):
+    quiet = applicants.withColumn("TARGET", F.when(F.col("SK_ID_CURR") < 240, 0).otherwise(F.col("TARGET")))
+    rows = out_of_time(quiet, ["amount", "grade"], ["kind"], 0.001).collect()
+    assert [r.psi is None for r in rows] == [True, True, False, False] and rows[1].val_auc is None
