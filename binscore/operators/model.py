@@ -71,16 +71,19 @@ def fit_penalties(
     weight: str | None = None,
     n_rows: int | None = None,
     max_passes: int = 50,
+    at_most_zero: bool = False,
 ) -> list[LinearModel]:
     """Fit the weighted logistic regression once for each L2 penalty, in the same passes.
 
+    With ``at_most_zero``, no coefficient but the intercept may be positive.
+
     ``df`` should be persisted by the caller. Raises
     :class:`~binscore.operators.newton.NotConvergedError` when a gradient stays large.
     """
     n = df.count() if n_rows is None else n_rows
     inputs = F.array(*[F.col(f).cast("double") for f in features]) if features else F.array().cast("array<double>")
     rows = df.select(inputs.alias("__x"), label, *([weight] if weight else []))
-    fits = [Fit("__x", len(features), l2, n, weight) for l2 in penalties]
+    fits = [Fit("__x", len(features), l2, n, weight, at_most_zero) for l2 in penalties]
     fit_side_by_side(rows, fits, label, max_passes)
     return [_solved(fit, features) for fit in fits]
 

@@ -31,7 +31,8 @@ class Fit:
 
     ``inputs`` names an array<double> column with ``size`` entries. Rows count with the
     weight in column ``weight`` (None: 1); a weight of 0 leaves a row out. The loss is
-    ``sum(weight * logloss) / sum(weight) + l2 / (2 n_rows) * ||coef||^2``.
+    ``sum(weight * logloss) / sum(weight) + l2 / (2 n_rows) * ||coef||^2``. With
+    ``at_most_zero``, no coefficient but the intercept may be positive.
     """
 
     inputs: str
@@ -39,6 +40,7 @@ class Fit:
     l2: float
     n_rows: int
     weight: str | None = None
+    at_most_zero: bool = False
     coef: np.ndarray = field(default_factory=lambda: np.zeros(0))
     intercept: float = 0.0
     loss_history: list[float] = field(default_factory=list)
@@ -68,6 +70,35 @@ def _sums(tried: list[tuple[str, str | None, np.ndarray]], label: str):
     return run
 
 
+def _bounded_minimum(curvature: np.ndarray, slope: np.ndarray) -> np.ndarray:
+    """Where ``x' curvature x / 2 + slope' x`` is least, if only the last entry may be positive.
+
+    Entries leave 0 one at a time, steepest first; one that would turn positive goes back.
+    """
+    x, inner = np.zeros(len(slope)), np.zeros(len(slope), dtype=bool)
+    inner[-1] = True
+    x[-1] = -slope[-1] / curvature[-1, -1]
+    for _ in range(10 * len(slope)):
+        descent = np.where(inner, -np.inf, curvature @ x + slope)
+        steepest = int(np.argmax(descent))
+        if descent[steepest] <= 1e-13:
+            break
+        inner[steepest] = True
+        while True:
+            y = np.zeros(len(slope))
+            y[inner] = np.linalg.lstsq(curvature[np.ix_(inner, inner)], -slope[inner], rcond=1e-15)[0]
+            over = inner & (y > 0)
+            over[-1] = False
+            if not over.any():
+                x = y
+                break
+            x = x + np.min(x[over] / (x[over] - y[over])) * (y - x)
+            back = inner & (x >= -1e-15)
+            back[-1] = False
+            x[back], inner[back] = 0.0, False
+    return x
+
+
 def fit_side_by_side(df: DataFrame, fits: Sequence[Fit], label: str, max_passes: int = 50, tolerance: float = TOLERANCE) -> None:
     """Solve all ``fits`` on the rows of ``df``, each pass over the rows serving all of them.
 
@@ -104,11 +135,16 @@ def fit_side_by_side(df: DataFrame, fits: Sequence[Fit], label: str, max_passes:
                 continue
             gradient = own[2 : 2 + d] / own[0] + penalty * b
             fit.loss_history.append(float(loss))
-            fit.gradient = float(np.abs(gradient).max())
+            # At a bound, a gradient that only pushes beyond it is no fault.
+            held = (b == 0) & (gradient < 0) & (np.arange(d) < d - 1) if fit.at_most_zero else np.zeros(d, dtype=bool)
+            fit.gradient = float(np.abs(gradient[~held]).max())
             fit.coef, fit.intercept, at[i] = b[:-1].copy(), float(b[-1]), b
             if fit.gradient > tolerance:
                 curvature = own[2 + d :].reshape(d, d) / own[0] + np.diag(penalty)
-                steps[i] = -np.linalg.lstsq(curvature, gradient, rcond=1e-15)[0]
+                if fit.at_most_zero:
+                    steps[i] = _bounded_minimum(curvature, gradient - curvature @ b) - b
+                else:
+                    steps[i] = -np.linalg.lstsq(curvature, gradient, rcond=1e-15)[0]
                 still.append(i)
         open_fits = still
         if not open_fits:

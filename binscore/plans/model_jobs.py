@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from binscore.operators import preprocess as P
 from binscore.operators.metrics import binary_metrics
 from binscore.operators.model import LinearModel, destandardize
 from binscore.operators.one_hot import fit_one_hot
-from binscore.operators.woe import ranked_iv
+from binscore.operators.woe import WoeFit, ranked_iv
 from binscore.plans import woe_model as WM
 from binscore.plans.inputs import applicant_table, application_table
 from binscore.session import job_dir
@@ -110,12 +111,15 @@ def application_encoding(spark: SparkSession, data_dir: str) -> WM.WoeModelRun:
     )
 
 
-def full_encoding(spark: SparkSession, data_dir: str, history: DataFrame | None = None) -> WM.WoeModelRun:
+def full_encoding(
+    spark: SparkSession, data_dir: str, history: DataFrame | None = None, refine: Callable[[WoeFit], WoeFit] | None = None
+) -> WM.WoeModelRun:
     return WM.fit_encoding(
         applicant_table(spark, data_dir, "train", history),
         S.FULL_NUMERIC_CANDIDATES,
         S.FULL_CATEGORICAL_CANDIDATES,
         0.01,
+        refine=refine,
     )
 
 

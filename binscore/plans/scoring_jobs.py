@@ -11,13 +11,14 @@ from binscore import schema as S
 from binscore.operators import diagnostics as D
 from binscore.operators.metrics import binary_metrics, psi_band, psi_table
 from binscore.operators.model import destandardize, logistic_loss
+from binscore.operators.monotone import merge_monotone
 from binscore.operators.preprocess import weight_column
 from binscore.operators.scorecard import build_scorecard, load_scorecard, reason_rows, save_scorecard, score_rows
 from binscore.operators.split import validation_flag, validation_thresholds
 from binscore.plans import fixed_scorecard as FX
 from binscore.plans.inputs import applicant_table, application_table, stored_history
 from binscore.plans.model_jobs import full_encoding, full_model
-from binscore.plans.woe_model import SPLIT_COL, fit_models
+from binscore.plans.woe_model import SPLIT_COL, fit_models, validation_summary
 from binscore.session import job_dir
 from binscore.sources.tables import write_table
 
@@ -205,3 +206,32 @@ def new_applicant_scoring_run(spark: SparkSession, data_dir: str, out_dir: str |
     odds = F.exp((F.col("raw_score") - card.scaling.offset) / card.scaling.factor)
     write_table(scored.select(S.KEY, "raw_score", "score", (1 / (1 + odds)).alias("probability"), "reasons"), f"{out_dir}/scores")
     return spark.read.parquet(f"{out_dir}/scores")
+
+
+def monotone_scorecard_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The full scorecard with points that follow risk in one direction per feature.
+
+    Numeric bins are merged until their default rates only rise or only fall, and no
+    coefficient may reward risk, so that every reason given to a declined applicant makes
+    sense. The scorecard is stored below ``out_dir``, with a table ``validation`` that
+    compares its AUC and KS with those of the unconstrained model.
+    """
+    out_dir = out_dir or job_dir(spark, "monotone_scorecard")
+    history = stored_history(spark, data_dir, f"{out_dir}/history_features")
+    compared = []
+    for name, refine in (("unconstrained", None), ("monotone", merge_monotone)):
+        run = fit_models(full_encoding(spark, data_dir, history, refine), l2_b=None, at_most_zero=refine is not None)
+        reached = validation_summary(run)
+        compared.append((name, len(run.kept), reached["val_auc"], reached["val_ks"]))
+        log.info("%s model: validation AUC %.4f, KS %.4f", name, reached["val_auc"], reached["val_ks"])
+        run.release()
+    write_table(spark.createDataFrame(compared, "model string, n_kept int, val_auc double, val_ks double"), f"{out_dir}/validation")
+    card = build_scorecard(run.fit, destandardize(run.model_a, run.moments))
+    save_scorecard(card, spark, f"{out_dir}/scorecard")
+    log.info("monotone scorecard stored below %s", out_dir)
+    bins = [
+        (r["feature"], r["bin"], r["lower"], r["upper"], r["n"], r["bad"], r["woe"], card.points[r["feature"]][r["bin"]] + 0.0)
+        for r in run.fit.rows
+        if r["feature"] in card.points
+    ]
+    return spark.createDataFrame(bins, "feature string, bin string, lower double, upper double, n bigint, bad bigint, woe double, points double")

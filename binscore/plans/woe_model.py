@@ -8,6 +8,7 @@ Everything returned to the driver is features x bins in size.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -67,12 +68,17 @@ def fit_encoding(
     categorical: list[str],
     threshold: float,
     seed: int = 42,
+    refine: Callable[[WoeFit], WoeFit] | None = None,
 ) -> WoeModelRun:
     """Split, fit WoE on training rows, keep IV >= threshold, encode all rows,
-    learn standardisation moments and class weights on training rows."""
+    learn standardisation moments and class weights on training rows.
+
+    ``refine`` may change the fitted bins before features are selected."""
     split = with_split(table, seed).persist(StorageLevel.MEMORY_AND_DISK)
     train = split.where(~F.col(SPLIT_COL))
     fit = fit_woe(train, numeric, categorical)
+    if refine is not None:
+        fit = refine(fit)
     kept = select_features(fit, threshold)
     encoded = split.select(S.KEY, S.LABEL, SPLIT_COL, *woe_columns(fit, kept)).persist(
         StorageLevel.MEMORY_AND_DISK
@@ -96,11 +102,11 @@ def fit_encoding(
     return WoeModelRun(fit, kept, moments, weights, n, encoded=encoded, persisted=[encoded])
 
 
-def fit_models(run: WoeModelRun, l2_a: float = 1e-3, l2_b: float | None = 1.0) -> WoeModelRun:
+def fit_models(run: WoeModelRun, l2_a: float = 1e-3, l2_b: float | None = 1.0, at_most_zero: bool = False) -> WoeModelRun:
     std = run.standardized().where(~F.col(SPLIT_COL)).persist(StorageLevel.MEMORY_AND_DISK)
     run.persisted.append(std)
     penalties = [l2_a] if l2_b is None else [l2_a, l2_b]
-    run.model_a, run.model_b = [*fit_penalties(std, run.kept, penalties, S.LABEL, WEIGHT_COL, run.n_train), None][:2]
+    run.model_a, run.model_b = [*fit_penalties(std, run.kept, penalties, S.LABEL, WEIGHT_COL, run.n_train, at_most_zero=at_most_zero), None][:2]
     return run
 
 
