@@ -124,6 +124,29 @@ def score_rows(df: DataFrame, card: Scorecard, keep: Sequence[str], n_reasons: i
     ).withColumn("reasons", F.col("reasons").cast(REASON_TYPE))
 
 
+def score_changes(before: DataFrame, after: DataFrame, card: Scorecard, key: str) -> DataFrame:
+    """How the score of each ``key`` moved between two states of its features.
+
+    ``top_feature`` is the feature whose points changed most, of equal ones the first in the
+    scorecard, and null where none changed. Keys must be unique and in both tables.
+    """
+    contributions = f"array({', '.join(card.contribution_sql(f) for f in card.features)})"
+    sides = [df.selectExpr(Q.ident(key), f"{contributions} AS {name}") for df, name in ((before, "__before"), (after, "__after"))]
+    raw = {side: f"aggregate(__{side}, {Q.double(card.scaling.base_points)}, (total, p) -> total + p)" for side in ("before", "after")}
+    moved = "array_max(zip_with(__after, __before, (a, b) -> abs(a - b)))"
+    joined = sides[0].join(sides[1], key).selectExpr("*", f"{raw['before']} AS raw_before", f"{raw['after']} AS raw_after", f"{moved} AS __most")
+    names = f"array({', '.join(map(Q.string, card.features))})"
+    clipped = "least(greatest({0}, {1}), {2})"
+    lo, hi = Q.double(card.lo), Q.double(card.hi)
+    return joined.selectExpr(
+        Q.ident(key),
+        f"{clipped.format('raw_before', lo, hi)} AS score_before",
+        f"{clipped.format('raw_after', lo, hi)} AS score_after",
+        "raw_after - raw_before AS points_change",
+        f"CASE WHEN __most > 0 THEN {names}[CAST(array_position(zip_with(__after, __before, (a, b) -> abs(a - b)), __most) AS INT) - 1] END AS top_feature",
+    )
+
+
 def save_scorecard(card: Scorecard, spark: SparkSession, folder: str) -> None:
     """Store ``card`` as the tables points_table, cuts and scalars below ``folder``,
     which must not hold them yet."""

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from binscore import schema as S
 from binscore.operators import diagnostics as D
+from binscore.operators.history import applicant_feature_table, history_features
+from binscore.operators.history_update import new_rows_by_applicant, updated_features
 from binscore.operators.metrics import binary_metrics, psi_band, psi_table
 from binscore.operators.model import destandardize, logistic_loss
 from binscore.operators.monotone import merge_monotone
 from binscore.operators.preprocess import weight_column
-from binscore.operators.scorecard import build_scorecard, load_scorecard, reason_rows, save_scorecard, score_rows
+from binscore.operators.scorecard import build_scorecard, load_scorecard, reason_rows, save_scorecard, score_changes, score_rows
 from binscore.operators.split import validation_flag, validation_thresholds
 from binscore.plans import fixed_scorecard as FX
-from binscore.plans.inputs import applicant_table, application_table, stored_history
+from binscore.plans.inputs import HISTORY_TABLES, applicant_table, application_table, stored_history
 from binscore.plans.model_jobs import full_encoding, full_model
 from binscore.plans.woe_model import SPLIT_COL, fit_models, validation_summary
 from binscore.session import job_dir
@@ -235,3 +237,33 @@ def monotone_scorecard_run(spark: SparkSession, data_dir: str, out_dir: str | No
         if r["feature"] in card.points
     ]
     return spark.createDataFrame(bins, "feature string, bin string, lower double, upper double, n bigint, bad bigint, woe double, points double")
+
+
+def store_history(spark: SparkSession, tables: dict[str, DataFrame], path: str) -> str:
+    """Store the history features of ``tables`` at ``path``, to be kept current by :func:`take_in_delivery`."""
+    return write_table(history_features(*[tables[name] for name in HISTORY_TABLES]), path)
+
+
+def take_in_delivery(
+    spark: SparkSession, stored: str, earlier: dict[str, DataFrame], delivery: dict[str, DataFrame], applicants: DataFrame, card_dir: str, out_dir: str
+) -> tuple[str, DataFrame]:
+    """Bring stored history features up to date with new rows and rescore the applicants concerned.
+
+    ``stored`` is the path of the features of the ``earlier`` rows, ``applicants`` the
+    application features of those to score with the scorecard in ``card_dir``. Returns the
+    path of the current features, which is ``stored`` itself when nothing new came, and one
+    row per applicant with new rows: their number, the score before and after, the change of
+    the unclipped score and the feature behind most of it.
+    """
+    tables = {name: earlier[name].unionByName(delivery[name]) if name in delivery else earlier[name] for name in HISTORY_TABLES}
+    write_table(new_rows_by_applicant(delivery, tables["bureau"]), f"{out_dir}/concerned")
+    concerned = spark.read.parquet(f"{out_dir}/concerned")
+    before = spark.read.parquet(stored)
+    current = stored if concerned.isEmpty() else write_table(updated_features(before, tables, concerned), f"{out_dir}/history_features")
+    log.info("history features are at %s", current)
+
+    scored = applicants.join(concerned, S.KEY, "left_semi")
+    sides = [applicant_feature_table(scored, features) for features in (before, spark.read.parquet(current))]
+    changes = score_changes(*sides, load_scorecard(spark, card_dir), S.KEY)
+    rows = concerned.join(changes, S.KEY).select(S.KEY, "n_new_rows", "score_before", "score_after", "points_change", "top_feature")
+    return current, spark.read.parquet(write_table(rows, f"{out_dir}/rescored"))
