@@ -2,9 +2,11 @@
 
 import base64
 import hashlib
+import math
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from binscore.llm import chat, sharding, warc
@@ -28,6 +30,18 @@ def test_archives_read_back_whole_payloads(spark, monkeypatch):
         assert found[page] == ((body, "response", None) if first == page else (b"", "revisit", first)) + (len(body), digest)
 
 
+def test_the_smallest_draw_wins_every_key(spark):
+    weights = [1.0, 3.0, 0.0, 0.5]
+
+    def draw(key, shard):
+        seed = xxhash.xxh64_intdigest(key.to_bytes(8, "little", signed=True), 42)
+        top = xxhash.xxh64_intdigest(shard.to_bytes(4, "little"), seed) >> 11
+        return -math.log((top + 0.5) / 2**53) / weights[shard]
+
+    got = spark.range(-500, 500).select("id", sharding.rendezvous_shard(F.col("id"), weights).alias("shard")).collect()
+    assert all(r.shard == min((0, 1, 3), key=lambda s: draw(r.id, s)) for r in got)
+
+
 def test_shards_follow_weights_and_only_the_new_one_gains(spark):
     rows = spark.range(8000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "é").alias("text"), F.lit(0).alias("shard"))
     got = sharding.shard_documents(rows, [1, 1, 2, 0], [1, 1, 2, 0, 1]).collect()
