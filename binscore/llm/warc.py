@@ -99,8 +99,11 @@ def write_warc(pages: DataFrame, folder: str, date: str, least_bytes: int = 0, k
     body = F.encode(F.coalesce(F.col(payload), F.lit("")), "UTF-8")
     rows = pages.select(F.col(key).cast("long").alias("page"), (F.col(url) if url else F.lit(None)).cast("string").alias("url"), body.alias("body"))
     rows = rows.withColumns({"size": F.octet_length("body").cast("long"), "sha1": F.sha1("body")})
-    firsts = rows.filter(F.col("size") >= least_bytes).groupBy("sha1", "size").agg(F.min("page").alias("first"))
-    typed = rows.join(firsts.hint("shuffle_hash"), ["sha1", "size"], "left").withColumn("first", F.coalesce("first", "page"))
+    # Copies are found on narrow rows; payloads move by page, so that equal ones don't meet in a task.
+    digests = rows.filter(F.col("size") >= least_bytes).select("page", "sha1", "size")
+    firsts = digests.groupBy("sha1", "size").agg(F.min("page").alias("first"))
+    copies = digests.join(firsts, ["sha1", "size"]).filter("page != first").select("page", "first")
+    typed = rows.join(copies.hint("shuffle_hash"), "page", "left").withColumn("first", F.coalesce("first", "page"))
     own = F.when(F.col("page") == F.col("first"), F.col("size")).otherwise(0)
     chunk = F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(own / CHUNK_BYTES) - 1, F.lit(0)).cast("int")))
     chunks = typed.select("page", "first", "url", "size", "sha1", chunk.alias("chunk"), "body")
