@@ -16,6 +16,7 @@ from binscore.operators.profile import missing_share as missing_share_op
 from binscore.plans.inputs import HISTORY_TABLES, applicant_table, history_table
 from binscore.session import job_dir, shared_dir
 from binscore.sources.tables import read_columns, scan_history, table_path, write_table
+from binscore.sources.versions import add_version
 
 log = logging.getLogger(__name__)
 
@@ -72,17 +73,15 @@ def stored_table_path(spark: SparkSession, name: str, data_dir: str) -> str:
 
 
 def build_history_features(spark: SparkSession, data_dir: str, path: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Roll the six history tables up, store the result as Parquet (replacing
-    the earlier copy) and report the percent missing per feature.
+    """Roll the six history tables up, store the result as the newest version below ``path``
+    and report the percent missing per feature.
 
-    Returns the stored table, read back, and the missing-share report.
+    Returns the stored table, read back, and the missing-share report, stored likewise.
     """
     path = path or stored_table_path(spark, "history_features", data_dir)
-    write_table(history_table(spark, data_dir), path)
-    stored = spark.read.parquet(path)
-    report = missing_share_op(stored)
-    write_table(report, f"{path}_missing_share")
-    for row in spark.read.parquet(f"{path}_missing_share").collect():
+    stored = spark.read.parquet(add_version(history_table(spark, data_dir), path).folder)
+    report = spark.read.parquet(add_version(missing_share_op(stored), f"{path}_missing_share").folder)
+    for row in report.collect():
         log.info("missing %-32s %5.1f%%", row["feature"], row["pct_missing"])
     return stored, report
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from binscore.operators.features import application_features
 from binscore.operators.history import applicant_feature_table, history_features
-from binscore.sources.tables import read_or_build, scan_applications, scan_history, table_path
+from binscore.sources.tables import scan_applications, scan_history, table_path
+from binscore.sources.versions import read_or_build
 
 HISTORY_TABLES = [
     "bureau",

@@ -13,17 +13,23 @@ from binscore.streaming import rollups as R
 from binscore.streaming.scoring import score_stream, scored_table
 
 
-def bureau_balance_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-credit status roll-up kept current over a bureau_balance stream."""
-    base = job_dir(spark, "bureau_balance_rollup_stream")
+def bureau_balance_rollup_stream(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Per-credit status roll-up kept current over a bureau_balance stream.
+
+    Given the same ``table_dir`` again, it takes in only what has arrived since.
+    """
+    base = table_dir or job_dir(spark, "bureau_balance_rollup_stream")
     return R.bureau_balance_rollup_stream(
         spark, table_path(data_dir, "bureau_balance"), f"{base}/table", f"{base}/checkpoint"
     )
 
 
-def installment_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-applicant instalment roll-up kept current over a payment stream."""
-    base = job_dir(spark, "installment_rollup_stream")
+def installment_rollup_stream(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Per-applicant instalment roll-up kept current over a payment stream.
+
+    Given the same ``table_dir`` again, it takes in only what has arrived since.
+    """
+    base = table_dir or job_dir(spark, "installment_rollup_stream")
     return R.installment_rollup_stream(
         spark, table_path(data_dir, "installments_payments"), f"{base}/table", f"{base}/checkpoint"
     )

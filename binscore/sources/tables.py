@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -54,7 +54,8 @@ def load_raw(spark: SparkSession, path: str, fmt: str) -> DataFrame | None:
         whole = _has_line_breaks_in_fields(spark, path)
         return spark.read.csv(path, header=True, escape='"', multiLine=whole)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        # Without a schema there are only traces of a write that was lost.
+        if any(text in str(exc) for text in ("PATH_NOT_FOUND", "Path does not exist", "UNABLE_TO_INFER_SCHEMA")):
             return None
         raise
 
@@ -127,8 +128,8 @@ def scan_history(spark: SparkSession, base_dir: str, name: str, fmt: str | None
 
 
 def write_table(df: DataFrame, path: str) -> str:
-    """Write ``df`` as Parquet at ``path``, replacing any earlier copy."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as Parquet at ``path``, which must be new: nothing is ever replaced."""
+    df.write.parquet(path)
     return path
 
 
@@ -150,19 +151,3 @@ def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
         return "none"
     seen = reduce(DataFrame.unionByName, parts).agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("path", "modificationTime", "length")).alias("h")).collect()[0]
     return f"{seen['n']}-{(seen['h'] or 0) & (1 << 64) - 1:016x}"
-
-
-def read_or_build(spark: SparkSession, path: str, build: Callable[[], DataFrame], sources: Sequence[str]) -> DataFrame:
-    """The table that ``build`` makes from the files ``sources``, stored below ``path``.
-
-    It is built once for each state of the sources: while they don't change, the stored
-    copy is read. Copies of earlier states stay in folders of their own.
-    """
-    folder = f"{path}/{fingerprint(spark, sources)}"
-    try:
-        return spark.read.parquet(folder)
-    except AnalysisException as exc:
-        if not any(text in str(exc) for text in ("PATH_NOT_FOUND", "Path does not exist", "UNABLE_TO_INFER_SCHEMA")):
-            raise
-    write_table(build(), folder)
-    return spark.read.parquet(folder)

@@ -1,10 +1,12 @@
 """Reading tables from CSV files, and what missing tables and columns raise."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from binscore.plans.binning_jobs import quantile_edges, quantile_edges_approx
 from binscore.plans.history_jobs import history_features_build
-from binscore.sources.tables import MissingColumnError, MissingTableError, read_columns, read_or_build, scan_applications, table_path
+from binscore.sources.tables import MissingColumnError, MissingTableError, read_columns, scan_applications, table_path, write_table
+from binscore.sources.versions import add_version, latest_version, read_or_build
 
 HISTORY = ["bureau", "bureau_balance", "previous_application", "pos_cash_balance", "credit_card_balance", "installments_payments"]
 
@@ -59,3 +61,22 @@ def test_a_stored_table_is_built_anew_only_when_its_sources_change(spark, tmp_pa
     assert [result(), result(), len(built)] == [6, 6, 1]
     spark.range(10, 11).write.mode("append").parquet(source)
     assert [result(), result(), len(built)] == [16, 16, 2]
+
+
+def test_versions_follow_each_other_and_remove_nothing(spark, tmp_path):
+    path = str(tmp_path / "table")
+    assert latest_version(spark, path) is None
+    first = add_version(spark.range(3), path, "a")
+    second = add_version(spark.range(5), path, "b")
+    # A folder that was written but never listed, as after a lost run.
+    spark.range(9).write.parquet(f"{path}/lost")
+    assert latest_version(spark, path) == second and latest_version(spark, path, "a") == first
+    assert latest_version(spark, path, "c") is None
+    assert [spark.read.parquet(v.folder).count() for v in (first, second)] == [3, 5]
+
+
+def test_a_stored_table_is_never_replaced(spark, tmp_path):
+    path = write_table(spark.range(3), str(tmp_path / "t"))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_table(spark.range(1), path)
+    assert spark.read.parquet(path).count() == 3

@@ -48,6 +48,35 @@ def test_instalment_stream_survives_restart(spark, data_root):
             assert (a is None and b is None) or a == pytest.approx(b, rel=1e-9, abs=1e-9)
 
 
+def test_changes_are_merged_into_snapshots_across_restarts(spark, tmp_path):
+    source, out, ckpt = (str(tmp_path / d) for d in ("source", "table", "checkpoint"))
+    wanted = {}
+
+    def arrive(credit, status):
+        spark.createDataFrame([(credit, status)], "SK_ID_BUREAU long, STATUS string").coalesce(1).write.mode("append").parquet(source)
+        months, late = wanted.get(credit, (0, 0))
+        wanted[credit] = (months + 1, max(late, int(status == "1")))
+
+    def run():
+        got = R.bureau_balance_rollup_stream(spark, source, out, ckpt, 1, compact_every=2)
+        assert {r[0]: tuple(r)[1:] for r in got.collect()} == wanted
+        return got
+
+    for credit, status in ((1, "0"), (2, "1"), (1, "1")):
+        arrive(credit, status)
+    run()
+    arrive(3, "C")
+    run()  # the fourth batch ends in a snapshot, so that no change is left to read
+    assert R.latest_version(spark, f"{out}/snapshots").state == "3"
+    arrive(2, "0")
+    read = run().inputFiles()
+    assert not [f for f in read if "/changes/" in f and "/after=3/" not in f]
+    # A batch that is logged again after its snapshot, as when a run dies before its commit.
+    again = spark.createDataFrame([(2, 2, 1)], "SK_ID_BUREAU long, BB_MONTHS_COUNT long, BB_EVER_DELINQUENT int")
+    again.write.mode("append").parquet(f"{out}/changes/after=3/batch_id=4")
+    run()
+
+
 def test_bureau_balance_stream_matches_batch(spark, data_root):
     data_dir = os.path.join(data_root, "odd")
     work = tempfile.mkdtemp(prefix="stream-")
