@@ -217,6 +217,31 @@ def _lists(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate(ends).astype(np.int32)), pa.array(np.concatenate([v for v, _ in parts])))
 
 
+def _bounds(lists: pa.ListArray) -> np.ndarray:
+    """Where each list begins among the values of all; a null one is empty."""
+    sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+
+
+def _decoded(coder: BytePairCoder, ids: pa.ListArray, pieces: pa.ListArray | None = None) -> pa.Array:
+    """The bytes of each list of ids, checked against the places of its ``pieces`` if given."""
+    tokens, data = coder.decode(ids.flatten())
+    rows = _bounds(ids)
+    ends = tokens[rows]
+    if pieces is not None:
+        places, own = pieces.flatten().to_numpy(zero_copy_only=False), _bounds(pieces)
+        text = np.frombuffer(data, dtype=np.uint8) if ends[-1] else np.zeros(0, np.uint8)
+        for k, (a, b) in enumerate(zip(ends[:-1], ends[1:])):
+            chars = np.flatnonzero(CHAR_START[text[a:b]])
+            at = places[own[k] : own[k + 1]]
+            begins = np.zeros(b - a, dtype=bool)
+            begins[tokens[rows[k] : rows[k + 1]] - a] = True
+            if len(at) and at[-1] >= len(chars) or not begins[chars[at]].all() or bool(len(at)) != bool(b - a):
+                raise ValueError("the ids of a text don't fit the places of its pieces")
+    out = pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends.astype(np.int32)), data])
+    return pc.if_else(pc.is_valid(ids), out, None) if ids.null_count else out
+
+
 class ByteLevelBpe:
     """Columns that encode and decode texts by the ranks in a ``.tiktoken`` file."""
 
@@ -237,17 +262,15 @@ class ByteLevelBpe:
 
         @arrow_udf(BinaryType())
         def decode(ids: pa.Array) -> pa.Array:
-            flat = ids.flatten()
-            starts, data = vocabulary.coder().decode(flat)
-            sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
-            ends = starts[np.concatenate(([0], np.cumsum(sizes)))].astype(np.int32)
-            known = pc.is_valid(ids)
-            out = pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends), data])
-            return pc.if_else(known, out, None) if ids.null_count else out
+            return _decoded(vocabulary.coder(), ids)
+
+        @arrow_udf(BinaryType())
+        def decode_pieces(ids: pa.Array, starts: pa.Array) -> pa.Array:
+            return _decoded(vocabulary.coder(), ids, starts)
 
         # Else Spark puts encoding into decoding and runs it twice.
-        encode_ids = encode_ids.asNondeterministic()
-        self._encode, self._encode_ids, self._decode = encode, encode_ids, decode
+        self._encode, self._encode_ids = encode.asNondeterministic(), encode_ids.asNondeterministic()
+        self._decode, self._decode_pieces = decode, decode_pieces
 
     def encode(self, text: Column) -> Column:
         """A struct of ``ids`` and ``starts``, the characters at which pieces begin.
@@ -260,6 +283,10 @@ class ByteLevelBpe:
         """The ids alone, for which a task needs less memory."""
         return self._encode_ids(text)
 
-    def decode(self, ids: Column) -> Column:
-        """The bytes that the ids stand for; null for null. An unknown id is an error."""
-        return self._decode(ids)
+    def decode(self, ids: Column, starts: Column | None = None) -> Column:
+        """The bytes that the ids stand for; null for null. An unknown id is an error.
+
+        With the ``starts`` that :meth:`encode` gave, each piece must begin at its place
+        again: ids that don't fit, as where some were lost, are an error too.
+        """
+        return self._decode(ids) if starts is None else self._decode_pieces(ids, starts)
