@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import base64
 import uuid
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -126,6 +126,23 @@ def piece_starts(points: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins.T.ravel()[:n])
 
 
+def packed_sizes(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pieces' numbers of characters as bytes, and where each piece's bytes begin.
+
+    A byte of 255 goes on in the next one, so that nearly every piece takes one byte.
+    """
+    ends = np.concatenate(([0], np.cumsum(sizes // 255 + 1)))
+    out = np.full(ends[-1], 255, dtype=np.uint8)
+    out[ends[1:] - 1] = sizes % 255
+    return out, ends
+
+
+def unpacked_starts(sizes: bytes) -> np.ndarray:
+    """The characters at which pieces begin, and the end of the last, from :func:`packed_sizes`."""
+    packed = np.frombuffer(sizes or b"", dtype=np.uint8)
+    return np.concatenate(([0], np.cumsum(packed, dtype=np.int64)[packed < 255]))
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """The ranks in a ``.tiktoken`` file: a base64 token and its rank on each line."""
     with open(path, "rb") as lines:
@@ -136,14 +153,18 @@ class BytePairCoder:
     """Encodes blocks of texts and decodes ids, by the ranks of a vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        # Merges a piece that is already cut out: its pattern takes the whole of it.
-        self.merger = tiktoken.Encoding("pieces", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+        self.ranks = ranks
         tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             tokens[rank] = token
         self.tokens = pa.array(tokens, pa.large_binary())
         self.cache: dict[str, list[int]] = {}
 
+    @cached_property
+    def merger(self) -> tiktoken.Encoding:
+        """Merges a piece that is already cut out: its pattern takes the whole of it."""
+        return tiktoken.Encoding("pieces", pat_str="(?s:.+)", mergeable_ranks=self.ranks, special_tokens={})
+
     def merge(self, pieces: list[str]) -> list[list[int]]:
         """The ids of each piece; those of earlier blocks are remembered."""
         cache, merge = self.cache, self.merger.encode_ordinary
@@ -158,13 +179,13 @@ class BytePairCoder:
         return out
 
     def encode_block(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """``(ids, bounds of each text's ids, starts, bounds of each text's starts)``.
+        """``(ids, bounds of each text's ids, sizes, bounds of each text's sizes)``.
 
-        The starts are the characters of the text at which its pieces begin.
+        The sizes are those of the text's pieces, as in :func:`packed_sizes`.
         """
         if not len(data):
-            none = np.zeros(0, np.int32)
-            return none, np.zeros(len(offsets), np.int64), none, np.zeros(len(offsets), np.int64)
+            none = np.zeros(len(offsets), np.int64)
+            return np.zeros(0, np.int32), none, np.zeros(0, np.uint8), none
         points = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), dtype=np.uint32)
         at = np.append(np.flatnonzero(CHAR_START[data]), len(data))
         heads = np.searchsorted(at, offsets)
@@ -176,8 +197,8 @@ class BytePairCoder:
         coded = pieces.dictionary_encode()
         merged = pa.array(self.merge(coded.dictionary.to_pylist()), pa.list_(pa.int32())).take(coded.indices)
         ends = merged.offsets.to_numpy()
-        places = starts - np.repeat(heads[:-1], np.diff(bounds))
-        return merged.values.to_numpy()[ends[0] : ends[-1]], ends[bounds] - ends[0], places.astype(np.int32), bounds
+        sizes, places = packed_sizes(np.diff(starts, append=len(points)))
+        return merged.values.to_numpy()[ends[0] : ends[-1]], ends[bounds] - ends[0], sizes, places[bounds]
 
     def decode(self, ids: pa.Array) -> tuple[np.ndarray, pa.Buffer]:
         """Where the bytes of each id begin, and all bytes end to end."""
@@ -206,38 +227,38 @@ class Vocabulary:
         return self._coders[self.name]
 
 
-def _lists(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.ListArray:
-    """One list array from the (values, bounds) of consecutive blocks."""
+_IDS = pa.list_(pa.int32())
+
+
+def _joined(parts: list[tuple[np.ndarray, np.ndarray]], kind: pa.DataType) -> pa.Array:
+    """One array of lists or binaries from the (values, bounds) of consecutive blocks."""
     if not parts:
-        return pa.array([], pa.list_(pa.int32()))
+        return pa.array([], kind)
     ends, total = [np.zeros(1, np.int64)], 0
     for values, bounds in parts:
         ends.append(bounds[1:] + total)
         total += len(values)
-    return pa.ListArray.from_arrays(pa.array(np.concatenate(ends).astype(np.int32)), pa.array(np.concatenate([v for v, _ in parts])))
+    bounds, values = np.concatenate(ends).astype(np.int32), np.concatenate([v for v, _ in parts])
+    if pa.types.is_binary(kind):
+        return pa.BinaryArray.from_buffers(kind, len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(values)])
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(values))
 
 
-def _bounds(lists: pa.ListArray) -> np.ndarray:
-    """Where each list begins among the values of all; a null one is empty."""
-    sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
-    return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
-
-
-def _decoded(coder: BytePairCoder, ids: pa.ListArray, pieces: pa.ListArray | None = None) -> pa.Array:
-    """The bytes of each list of ids, checked against the places of its ``pieces`` if given."""
+def _decoded(coder: BytePairCoder, ids: pa.ListArray, sizes: pa.BinaryArray | None = None) -> pa.Array:
+    """The bytes of each list of ids, checked against the ``sizes`` of its pieces if given."""
     tokens, data = coder.decode(ids.flatten())
-    rows = _bounds(ids)
+    lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+    rows = np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
     ends = tokens[rows]
-    if pieces is not None:
-        places, own = pieces.flatten().to_numpy(zero_copy_only=False), _bounds(pieces)
+    if sizes is not None:
         text = np.frombuffer(data, dtype=np.uint8) if ends[-1] else np.zeros(0, np.uint8)
-        for k, (a, b) in enumerate(zip(ends[:-1], ends[1:])):
+        for k, (a, b, own) in enumerate(zip(ends[:-1], ends[1:], sizes)):
             chars = np.flatnonzero(CHAR_START[text[a:b]])
-            at = places[own[k] : own[k + 1]]
+            places = unpacked_starts(own.as_py())
             begins = np.zeros(b - a, dtype=bool)
             begins[tokens[rows[k] : rows[k + 1]] - a] = True
-            if len(at) and at[-1] >= len(chars) or not begins[chars[at]].all() or bool(len(at)) != bool(b - a):
-                raise ValueError("the ids of a text don't fit the places of its pieces")
+            if places[-1] != len(chars) or not begins[chars[places[:-1]]].all():
+                raise ValueError("the ids of a text don't fit its pieces")
     out = pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends.astype(np.int32)), data])
     return pc.if_else(pc.is_valid(ids), out, None) if ids.null_count else out
 
@@ -247,33 +268,40 @@ class ByteLevelBpe:
 
     def __init__(self, spark: SparkSession, ranks_path: str):
         vocabulary = Vocabulary(spark, ranks_path)
-        encoded = StructType([StructField("ids", ArrayType(IntegerType())), StructField("starts", ArrayType(IntegerType()))])
+        encoded = StructType([StructField("ids", ArrayType(IntegerType())), StructField("sizes", BinaryType())])
 
         @arrow_udf(encoded)
         def encode(texts: pa.Array) -> pa.Array:
             coder = vocabulary.coder()
             parts = [coder.encode_block(data, offsets) for _, data, offsets in text_blocks(texts)]
-            return pa.StructArray.from_arrays([_lists([p[:2] for p in parts]), _lists([p[2:] for p in parts])], names=["ids", "starts"])
+            return pa.StructArray.from_arrays([_joined([p[:2] for p in parts], _IDS), _joined([p[2:] for p in parts], pa.binary())], names=["ids", "sizes"])
+
+        @arrow_udf(StructType([StructField("ids", ArrayType(IntegerType())), StructField("decoded", BinaryType())]))
+        def round_trip(texts: pa.Array) -> pa.Array:
+            coder = vocabulary.coder()
+            parts = [coder.encode_block(data, offsets) for _, data, offsets in text_blocks(texts)]
+            ids, sizes = _joined([p[:2] for p in parts], _IDS), _joined([p[2:] for p in parts], pa.binary())
+            return pa.StructArray.from_arrays([ids, _decoded(coder, ids, sizes)], names=["ids", "decoded"])
 
         @arrow_udf(ArrayType(IntegerType()))
         def encode_ids(texts: pa.Array) -> pa.Array:
             coder = vocabulary.coder()
-            return _lists([coder.encode_block(data, offsets)[:2] for _, data, offsets in text_blocks(texts)])
+            return _joined([coder.encode_block(data, offsets)[:2] for _, data, offsets in text_blocks(texts)], _IDS)
 
         @arrow_udf(BinaryType())
         def decode(ids: pa.Array) -> pa.Array:
             return _decoded(vocabulary.coder(), ids)
 
         @arrow_udf(BinaryType())
-        def decode_pieces(ids: pa.Array, starts: pa.Array) -> pa.Array:
-            return _decoded(vocabulary.coder(), ids, starts)
+        def decode_pieces(ids: pa.Array, sizes: pa.Array) -> pa.Array:
+            return _decoded(vocabulary.coder(), ids, sizes)
 
         # Else Spark puts encoding into decoding and runs it twice.
         self._encode, self._encode_ids = encode.asNondeterministic(), encode_ids.asNondeterministic()
-        self._decode, self._decode_pieces = decode, decode_pieces
+        self._decode, self._decode_pieces, self._round_trip = decode, decode_pieces, round_trip.asNondeterministic()
 
     def encode(self, text: Column) -> Column:
-        """A struct of ``ids`` and ``starts``, the characters at which pieces begin.
+        """A struct of ``ids`` and ``sizes``, from which :func:`unpacked_starts` tells where pieces begin.
 
         A null or empty text has none. Special-token strings are ordinary text.
         """
@@ -283,10 +311,17 @@ class ByteLevelBpe:
         """The ids alone, for which a task needs less memory."""
         return self._encode_ids(text)
 
-    def decode(self, ids: Column, starts: Column | None = None) -> Column:
+    def round_trip(self, text: Column) -> Column:
+        """A struct of ``ids`` and the bytes ``decoded`` from them, piece by piece at its place.
+
+        Decoding where the ids are made takes half the Python workers of two columns.
+        """
+        return self._round_trip(text)
+
+    def decode(self, ids: Column, sizes: Column | None = None) -> Column:
         """The bytes that the ids stand for; null for null. An unknown id is an error.
 
-        With the ``starts`` that :meth:`encode` gave, each piece must begin at its place
+        With the ``sizes`` that :meth:`encode` gave, each piece must begin at its place
         again: ids that don't fit, as where some were lost, are an error too.
         """
-        return self._decode(ids) if starts is None else self._decode_pieces(ids, starts)
+        return self._decode(ids) if sizes is None else self._decode_pieces(ids, sizes)

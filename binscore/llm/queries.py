@@ -39,11 +39,10 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document with the multilingual byte-level BPE, decode it and digest both.
 
-    The places of the pieces go along, and decoding checks each piece against its own.
+    The sizes of the pieces go along, and decoding checks that each piece is at its place.
     """
     coder = bpe.ByteLevelBpe(spark, _tokenizer("byte_bpe_multi_50k.tiktoken"))
-    encoded = _read(spark, data_dir, "documents").select("doc_id", coder.encode(F.col("text")).alias("e")).select("doc_id", "e.ids", "e.starts")
-    decoded = encoded.withColumn("decoded", coder.decode(F.col("ids"), F.col("starts")))
+    decoded = _read(spark, data_dir, "documents").select("doc_id", coder.round_trip(F.col("text")).alias("e")).select("doc_id", "e.*")
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -10,7 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from binscore.llm.bpe import BytePairCoder, ByteLevelBpe, _decoded, read_ranks
+from binscore.llm.bpe import BytePairCoder, ByteLevelBpe, _decoded, packed_sizes, read_ranks, unpacked_starts
 from binscore.llm.packing import best_fit, pack_documents
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,21 +33,29 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, ranks_path, librar
     coder = ByteLevelBpe(spark, ranks_path)
     rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
     encoded = rows.select("id", coder.encode(F.col("text")).alias("e"))
-    for r in encoded.select("id", "e.ids", "e.starts", coder.decode(F.col("e.ids"), F.col("e.starts")).alias("back")).collect():
+    for r in encoded.select("id", "e.ids", "e.sizes", coder.decode(F.col("e.ids"), F.col("e.sizes")).alias("back")).collect():
         text = texts[r.id] or ""
         assert r.ids == library.encode_ordinary(text) and bytes(r.back).decode() == text
-        pieces = [text[a:b] for a, b in zip(r.starts, [*r.starts[1:], len(text)])]
+        starts = unpacked_starts(r.sizes)
+        pieces = [text[a:b] for a, b in zip(starts, starts[1:])]
         assert "".join(pieces) == text and [i for p in pieces for i in library.encode_ordinary(p)] == r.ids
 
 
 def test_ids_that_do_not_fit_their_pieces_are_an_error(ranks_path):
     coder = BytePairCoder(read_ranks(ranks_path))
     text = "é one two"
-    ids, starts = coder.merger.encode_ordinary("é") + coder.merger.encode_ordinary(" one") + coder.merger.encode_ordinary(" two"), [0, 1, 5]
-    assert _decoded(coder, pa.array([None, ids, []]), pa.array([None, starts, []])).to_pylist() == [None, text.encode(), b""]
-    for bad, places in ((ids[1:], starts), (ids[:1], starts), ([], starts), (ids, [0, 2, 5]), (ids, [])):
+    ids, sizes = coder.merger.encode_ordinary("é") + coder.merger.encode_ordinary(" one") + coder.merger.encode_ordinary(" two"), bytes([1, 4, 4])
+    assert _decoded(coder, pa.array([None, ids, []]), pa.array([None, sizes, b""])).to_pylist() == [None, text.encode(), b""]
+    for bad, own in ((ids[1:], sizes), (ids[:1], sizes), ([], sizes), (ids, bytes([2, 3, 4])), (ids, b"")):
         with pytest.raises(ValueError, match="don't fit"):
-            _decoded(coder, pa.array([bad], pa.list_(pa.int32())), pa.array([places], pa.list_(pa.int32())))
+            _decoded(coder, pa.array([bad], pa.list_(pa.int32())), pa.array([own]))
+
+
+def test_sizes_of_long_pieces_take_more_bytes():
+    sizes = np.array([1, 254, 255, 256, 3000, 510, 2])
+    packed, begins = packed_sizes(sizes)
+    assert unpacked_starts(packed.tobytes()).tolist() == [0, *np.cumsum(sizes)]
+    assert begins.tolist() == [0, *np.cumsum([1, 1, 2, 2, 12, 3, 1])]
 
 
 def test_every_kind_of_character_splits_as_in_the_library(spark, ranks_path, library):
