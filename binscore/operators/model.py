@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from binscore import schema as S
+from binscore.functions import sqltext as Q
 from binscore.functions.columns import sigmoid
 from binscore.operators.newton import Fit, fit_side_by_side
 
@@ -47,6 +48,11 @@ class LinearModel:
     def probability(self, cols: Sequence[Column] | None = None) -> Column:
         return sigmoid(self.logit(cols))
 
+    def array_logit_sql(self, inputs: str) -> str:
+        """The logit where the features are the entries of the array column ``inputs``."""
+        coef = f"CAST(array({', '.join(map(Q.double, self.coef))}) AS ARRAY<DOUBLE>)"
+        return f"aggregate(zip_with({inputs}, {coef}, (x, w) -> x * w), {Q.double(self.intercept)}, (z, t) -> z + t)"
+
     def frame(self, spark: SparkSession) -> DataFrame:
         """``feature, coef`` with a final '(intercept)' row."""
         rows = [(f, float(c)) for f, c in zip(self.features, self.coef)]

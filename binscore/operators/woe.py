@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from binscore import schema as S
-from binscore.functions.bins import bin_label, label_sql, lookup_sql
+from binscore.functions import sqltext as Q
+from binscore.functions.bins import bin_label, label_sql, lookup_sql, right_closed_bin_sql
 from binscore.operators.ordered import (
     DEFAULT_ROWS_PER_BUCKET,
     order_statistics,
@@ -156,6 +157,21 @@ class WoeFit:
         """Training WoE of the row's bin; 0.0 for a bin unseen in training."""
         return F.expr(self.woe_sql(feature))
 
+    def standardized_sql(self, features: Sequence[str]) -> str:
+        """The standardised WoE of ``features`` as an array<double>; an unseen bin has WoE 0."""
+        items = []
+        for f in features:
+            mean, std = self.moments(f)
+            values = {b: (w - mean) / std for b, w in self.woe_map(f).items()}
+            if f in self.cuts:
+                # Numeric bins are numbered, so that a place in an array replaces a search by text.
+                labels = [S.MISSING_LABEL, *map(str, range(len(self.cuts[f]) + 1))]
+                places = ", ".join(Q.double(values.get(b, -mean / std)) for b in labels)
+                items.append(f"element_at(array({places}), {right_closed_bin_sql(f, self.cuts[f])} + 2)")
+            else:
+                items.append(lookup_sql(self.label_sql(f), values, -mean / std))
+        return f"CAST(array({', '.join(items)}) AS ARRAY<DOUBLE>)"
+
     def iv(self) -> dict[str, float]:
         out = {f: 0.0 for f in self.candidates}
         for r in self.rows:

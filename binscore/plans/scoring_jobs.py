@@ -20,7 +20,7 @@ from binscore.operators.split import validation_flag, validation_thresholds
 from binscore.plans import fixed_scorecard as FX
 from binscore.plans.inputs import HISTORY_TABLES, applicant_table, application_table, stored_history
 from binscore.plans.model_jobs import full_encoding, full_model
-from binscore.plans.woe_model import SPLIT_COL, fit_models, validation_summary
+from binscore.plans.woe_model import SPLIT_COL, Variant, fit_models, fit_variants, validation_by_variant
 from binscore.session import job_dir
 from binscore.sources.tables import write_table
 
@@ -220,14 +220,16 @@ def monotone_scorecard_run(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     out_dir = out_dir or job_dir(spark, "monotone_scorecard")
     history = stored_history(spark, data_dir, f"{out_dir}/history_features")
-    compared = []
-    for name, refine in (("unconstrained", None), ("monotone", merge_monotone)):
-        run = fit_models(full_encoding(spark, data_dir, history, refine), l2_b=None, at_most_zero=refine is not None)
-        reached = validation_summary(run)
-        compared.append((name, len(run.kept), reached["val_auc"], reached["val_ks"]))
-        log.info("%s model: validation AUC %.4f, KS %.4f", name, reached["val_auc"], reached["val_ks"])
-        run.release()
+    variants = {"unconstrained": Variant(), "monotone": Variant(merge_monotone, at_most_zero=True)}
+    table = applicant_table(spark, data_dir, "train", history)
+    runs, scored = fit_variants(table, S.FULL_NUMERIC_CANDIDATES, S.FULL_CATEGORICAL_CANDIDATES, 0.01, variants)
+    reached = validation_by_variant(scored, list(runs))
+    scored.unpersist()
+    for name, r in reached.items():
+        log.info("%s model: validation AUC %.4f, KS %.4f, PSI %.4f", name, r["val_auc"], r["val_ks"], r["psi_train_val"])
+    compared = [(name, len(run.kept), reached[name]["val_auc"], reached[name]["val_ks"]) for name, run in runs.items()]
     write_table(spark.createDataFrame(compared, "model string, n_kept int, val_auc double, val_ks double"), f"{out_dir}/validation")
+    run = runs["monotone"]
     card = build_scorecard(run.fit, destandardize(run.model_a, run.moments))
     save_scorecard(card, spark, f"{out_dir}/scorecard")
     log.info("monotone scorecard stored below %s", out_dir)

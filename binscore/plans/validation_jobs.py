@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from binscore import schema as S
-from binscore.functions import sqltext as Q
-from binscore.functions.bins import lookup_sql
 from binscore.functions.columns import sigmoid
 from binscore.operators.metrics import binary_metrics, psi_table
 from binscore.operators.model import LinearModel, calibration_shift, destandardize
@@ -44,15 +42,6 @@ class FoldModel:
     model: LinearModel
 
 
-def _inputs_sql(fit: WoeFit, kept: Sequence[str]) -> str:
-    """The standardised WoE of the kept features as an array; an unseen bin has WoE 0."""
-    items = []
-    for f in kept:
-        mean, std = fit.moments(f)
-        items.append(lookup_sql(fit.label_sql(f), {b: (w - mean) / std for b, w in fit.woe_map(f).items()}, -mean / std))
-    return f"CAST(array({', '.join(items)}) AS ARRAY<DOUBLE>)"
-
-
 def fold_models(
     folded: DataFrame,
     numeric: Sequence[str],
@@ -80,15 +69,14 @@ def fold_models(
         n, bad = (sum(c[i] for fold, c in classes.items() if learns_from(fold, m)) for i in (0, 1))
         balanced = {1: n / (2 * bad), 0: n / (2 * (n - bad))} if 0 < bad < n else {1: 0.0, 0: 0.0}
         weight = F.when(learns_from(F.col("fold"), F.lit(m)), weight_column(balanced)).otherwise(0.0)
-        columns += [F.expr(_inputs_sql(fit, kept[m])).alias(f"x{m}"), weight.alias(f"w{m}")]
+        columns += [F.expr(fit.standardized_sql(kept[m])).alias(f"x{m}"), weight.alias(f"w{m}")]
         problems[m] = Fit(f"x{m}", len(kept[m]), l2, n, f"w{m}")
     encoded = folded.select("fold", S.LABEL, *columns).persist(StorageLevel.MEMORY_AND_DISK)
     fit_side_by_side(encoded, list(problems.values()), S.LABEL)
     fitted = {m: FoldModel(fits[m], kept[m], p.n_rows, LinearModel(kept[m], [float(w) for w in p.coef], p.intercept, p.loss_history)) for m, p in problems.items()}
     logits = []
     for m, own in fitted.items():
-        coef = f"CAST(array({', '.join(map(Q.double, own.model.coef))}) AS ARRAY<DOUBLE>)"
-        logits.append(f"aggregate(zip_with(x{m}, {coef}, (x, w) -> x * w), {Q.double(own.model.intercept)}, (z, t) -> z + t) AS z{m}")
+        logits.append(f"{own.model.array_logit_sql(f'x{m}')} AS z{m}")
     scored = materialized(encoded.selectExpr("fold", S.LABEL, *logits))
     encoded.unpersist()
     return fitted, scored

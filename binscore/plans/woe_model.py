@@ -8,7 +8,7 @@ Everything returned to the driver is features x bins in size.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from binscore import schema as S
+from binscore.functions.columns import sigmoid
 from binscore.operators import diagnostics as D
 from binscore.operators.metrics import binary_metrics, psi_table
 from binscore.operators.model import LinearModel, fit_penalties
+from binscore.operators.newton import Fit, fit_side_by_side
 from binscore.operators.preprocess import standardized_columns, weight_column
 from binscore.operators.split import validation_flag, validation_thresholds
 from binscore.operators.woe import WoeFit, fit_woe, select_features, woe_columns
@@ -68,17 +70,12 @@ def fit_encoding(
     categorical: list[str],
     threshold: float,
     seed: int = 42,
-    refine: Callable[[WoeFit], WoeFit] | None = None,
 ) -> WoeModelRun:
     """Split, fit WoE on training rows, keep IV >= threshold, encode all rows,
-    learn standardisation moments and class weights on training rows.
-
-    ``refine`` may change the fitted bins before features are selected."""
+    learn standardisation moments and class weights on training rows."""
     split = with_split(table, seed).persist(StorageLevel.MEMORY_AND_DISK)
     train = split.where(~F.col(SPLIT_COL))
     fit = fit_woe(train, numeric, categorical)
-    if refine is not None:
-        fit = refine(fit)
     kept = select_features(fit, threshold)
     encoded = split.select(S.KEY, S.LABEL, SPLIT_COL, *woe_columns(fit, kept)).persist(
         StorageLevel.MEMORY_AND_DISK
@@ -102,14 +99,75 @@ def fit_encoding(
     return WoeModelRun(fit, kept, moments, weights, n, encoded=encoded, persisted=[encoded])
 
 
-def fit_models(run: WoeModelRun, l2_a: float = 1e-3, l2_b: float | None = 1.0, at_most_zero: bool = False) -> WoeModelRun:
+def fit_models(run: WoeModelRun, l2_a: float = 1e-3, l2_b: float | None = 1.0) -> WoeModelRun:
     std = run.standardized().where(~F.col(SPLIT_COL)).persist(StorageLevel.MEMORY_AND_DISK)
     run.persisted.append(std)
     penalties = [l2_a] if l2_b is None else [l2_a, l2_b]
-    run.model_a, run.model_b = [*fit_penalties(std, run.kept, penalties, S.LABEL, WEIGHT_COL, run.n_train, at_most_zero=at_most_zero), None][:2]
+    run.model_a, run.model_b = [*fit_penalties(std, run.kept, penalties, S.LABEL, WEIGHT_COL, run.n_train), None][:2]
     return run
 
 
+@dataclass
+class Variant:
+    """One of several models learnt from the same starting bins.
+
+    ``refine`` may change the bins before features are selected; with ``at_most_zero``, no
+    coefficient but the intercept may be positive.
+    """
+
+    refine: Callable[[WoeFit], WoeFit] | None = None
+    at_most_zero: bool = False
+
+
+def fit_variants(
+    table: DataFrame,
+    numeric: list[str],
+    categorical: list[str],
+    threshold: float,
+    variants: Mapping[str, Variant],
+    l2: float = 1e-3,
+    seed: int = 42,
+) -> tuple[dict[str, WoeModelRun], DataFrame]:
+    """The model of :func:`fit_encoding` and :func:`fit_models` in several variants at once.
+
+    The table is joined, split and binned once, and each pass of the solver serves all
+    variants. The second result has label, split flag and the default probability
+    ``p_<name>`` by each variant of every row; it is persisted.
+    """
+    split = with_split(table, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    start = fit_woe(split.where(~F.col(SPLIT_COL)), numeric, categorical)
+    counted = [r for r in start.rows if r["feature"] == start.candidates[0]]
+    n, bad = sum(r["n"] for r in counted), sum(r["bad"] or 0 for r in counted)
+    weights = {cls: n / (2.0 * size) for cls, size in ((1, bad), (0, n - bad)) if size > 0}
+    runs, problems, inputs = {}, {}, []
+    for name, variant in variants.items():
+        fit = start if variant.refine is None else variant.refine(start)
+        kept = select_features(fit, threshold)
+        runs[name] = WoeModelRun(fit, kept, {f: fit.moments(f) for f in kept}, weights, n)
+        problems[name] = Fit(f"x_{name}", len(kept), l2, n, WEIGHT_COL, variant.at_most_zero)
+        inputs.append(F.expr(fit.standardized_sql(kept)).alias(f"x_{name}"))
+    encoded = split.select(S.LABEL, SPLIT_COL, weight_column(weights).alias(WEIGHT_COL), *inputs).persist(StorageLevel.MEMORY_AND_DISK)
+    fit_side_by_side(encoded.where(~F.col(SPLIT_COL)), list(problems.values()), S.LABEL)
+    for name, run in runs.items():
+        solved = problems[name]
+        run.model_a = LinearModel(run.kept, [float(w) for w in solved.coef], solved.intercept, solved.loss_history)
+    scores = [sigmoid(F.expr(run.model_a.array_logit_sql(f"x_{name}"))).alias(f"p_{name}") for name, run in runs.items()]
+    scored = materialized(encoded.select(S.LABEL, SPLIT_COL, *scores))
+    encoded.unpersist()
+    split.unpersist()
+    return runs, scored
+
+
+def validation_by_variant(scored: DataFrame, names: Sequence[str]) -> dict[str, dict]:
+    """Validation AUC, Gini and KS of each variant, and the training-to-validation PSI of its probabilities."""
+    val = scored.where(F.col(SPLIT_COL))
+    entries = [F.struct(F.lit(name).alias("model"), F.col(f"p_{name}").alias("p")) for name in names]
+    reached = binary_metrics(val.select(S.LABEL, F.inline(F.array(*entries))), "p", S.LABEL, ["model"]).collect()
+    drift = psi_table(scored.where(~F.col(SPLIT_COL)), val, [f"p_{name}" for name in names]).collect()
+    psi = {r["feature"]: r["psi"] for r in drift}
+    return {r["model"]: {"val_auc": r["auc"], "val_gini": r["gini"], "val_ks": r["ks"], "psi_train_val": psi[f"p_{r['model']}"]} for r in reached}
+
+
 def predictions(run: WoeModelRun) -> DataFrame:
     """key, TARGET, split flag, probabilities of model A (``p_a``) and B (``p_b``)."""
     std = run.standardized()

@@ -10,6 +10,7 @@ from binscore.operators.monotone import merge_monotone, pooled_bins
 from binscore.operators.newton import _bounded_minimum
 from binscore.operators.model import fit_penalties
 from binscore.operators.woe import WoeFit
+from binscore.plans import woe_model as WM
 
 
 def _best_pools(bins, rising):
@@ -64,3 +65,31 @@ def test_a_coefficient_that_would_be_positive_is_left_out(spark):
     held = fit_penalties(rows, ["up", "down"], [1e-3], at_most_zero=True)[0]
     alone = fit_penalties(rows, ["down"], [1e-3])[0]
     assert held.coef[0] == 0 and held.coef[1] == pytest.approx(alone.coef[0], abs=1e-7) and alone.coef[0] < 0
+
+
+def test_variants_share_bins_and_passes_and_equal_models_fitted_alone(spark, monkeypatch):
+    bad = "id * 37 % 100 < 20 + id % 10 * 5 - IF(id % 10 = 6, 25, 0)"
+    table = spark.range(3000).selectExpr(
+        "id AS SK_ID_CURR", f"CAST({bad} AS INT) AS TARGET", "IF(id % 11 = 0, NULL, id % 10 + id % 7 / 10D) AS amount",
+        "id * 7 % 13 AS noise", "IF(id % 17 = 0, NULL, CONCAT('k', id * 37 % 100 DIV 30)) AS kind",
+    ).persist()
+    calls = []
+    for name in ("fit_woe", "fit_side_by_side"):
+        monkeypatch.setattr(WM, name, lambda *a, _name=name, _real=getattr(WM, name): calls.append(_name) or _real(*a))
+    variants = {"free": WM.Variant(), "monotone": WM.Variant(merge_monotone, at_most_zero=True)}
+    runs, scored = WM.fit_variants(table, ["amount", "noise"], ["kind"], 0.001, variants)
+    assert calls == ["fit_woe", "fit_side_by_side"]
+    reached = WM.validation_by_variant(scored, list(runs))
+
+    alone = WM.fit_models(WM.fit_encoding(table, ["amount", "noise"], ["kind"], 0.001), l2_b=None)
+    assert runs["free"].kept == alone.kept and runs["free"].weights == alone.weights
+    assert runs["free"].model_a.coef == pytest.approx(alone.model_a.coef, abs=1e-6)
+    assert reached["free"] == pytest.approx(WM.validation_summary(alone), abs=1e-6)
+
+    merged = runs["monotone"]
+    rates = [r["bad"] / r["n"] for r in merged.fit.rows if r["feature"] == "amount" and r["bin"] != "Missing"]
+    assert rates in (sorted(rates), sorted(rates, reverse=True)) and len(rates) < len(alone.fit.cuts["amount"]) + 1
+    assert max(merged.model_a.coef) <= 0 and 0.5 < reached["monotone"]["val_auc"] <= 1
+    alone.release()
+    scored.unpersist()
+    table.unpersist()
